@@ -15,11 +15,12 @@ def number_rows(
     order_col: str,
     out_col: str,
     range_bits: int = DEFAULT_RANGE_BITS,
+    then_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``out_col`` = 0, 1, 2, ... in ascending ``order_col`` order.
 
-    ``order_col`` must be unique and non-negative (a line or record
-    position). The rows are cut into ranges of ``2**range_bits`` positions;
+    ``order_col`` must be non-negative (a line or record position) and,
+    together with the ``then_by`` columns, unique. The rows are cut into ranges of ``2**range_bits`` positions;
     each range is numbered by one task and shifted by the number of rows in
     all earlier ranges. The table of range sizes holds one row per non-empty
     range, so it stays small however large the input is, and no global sort
@@ -37,7 +38,7 @@ def number_rows(
             F.lit(0),
         ).alias("_offset"),
     )
-    within = Window.partitionBy("_range").orderBy(order_col)
+    within = Window.partitionBy("_range").orderBy(order_col, *then_by)
     return (
         tagged.join(offsets, "_range")
         .withColumn(out_col, F.col("_offset") + F.row_number().over(within) - 1)

@@ -30,8 +30,8 @@ class CatalogTables:
         self.spark = spark
         self.root = root
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+    def table(self, name: str, cpu_heavy: bool = False) -> DataFrame:
+        return read_table(self.spark, self.root, name, cpu_heavy)
 
     # Previous extraction (tab-separated hand-over files).
     def artist_lines(self) -> DataFrame:
@@ -78,10 +78,10 @@ class CatalogTables:
 
     # Current dumps (XML records).
     def artist_dump(self) -> DataFrame:
-        return self.table("artist_dump")
+        return self.table("artist_dump", cpu_heavy=True)
 
     def master_dump(self) -> DataFrame:
-        return self.table("master_dump")
+        return self.table("master_dump", cpu_heavy=True)
 
     def release_dump(self) -> DataFrame:
-        return self.table("release_dump")
+        return self.table("release_dump", cpu_heavy=True)

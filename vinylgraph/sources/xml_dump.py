@@ -100,7 +100,7 @@ def quarantined_records(dumps: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _ids(credits: Column) -> Column:
+def credit_ids(credits: Column) -> Column:
     """Ids of a credits element (``struct<artist: array<...>>``), [] when absent."""
     return F.transform(
         F.coalesce(credits["artist"], F.array().cast("array<struct<id: string>>")),
@@ -127,7 +127,7 @@ def masters_from_parsed(parsed: DataFrame) -> DataFrame:
     A master is dropped when its main release is absent, empty or not an
     integer, when it has no artist id, or when an artist id is invalid.
     """
-    artist_ids = _ids(F.col("x.artists"))
+    artist_ids = credit_ids(F.col("x.artists"))
     return (
         parsed.where("ok")
         .select(
@@ -157,7 +157,7 @@ def releases_from_parsed(parsed: DataFrame) -> DataFrame:
         parse_int(F.col("x._id")).alias("release_id"),
         parse_int(F.col("x.master_id")).alias("master_id"),
         F.coalesce(F.col("x.title"), F.lit("")).alias("title"),
-        _ids(F.col("x.artists")).alias("artist_ids"),
+        credit_ids(F.col("x.artists")).alias("artist_ids"),
         *extra,
     )
 
@@ -173,10 +173,10 @@ def tracks_from_parsed(parsed: DataFrame) -> DataFrame:
     releases = parsed.where("ok").select(
         "pos",
         parse_int(F.col("x._id")).alias("release_id"),
-        _ids(F.col("x.artists")).alias("main_ids"),
+        credit_ids(F.col("x.artists")).alias("main_ids"),
         F.posexplode(F.coalesce(F.col("x.tracklist.track"), F.array())).alias("position", "t"),
     )
-    own = _ids(F.col("t.artists"))
+    own = credit_ids(F.col("t.artists"))
     return releases.select(
         "pos",
         F.col("position").cast("int").alias("position"),

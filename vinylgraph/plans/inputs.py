@@ -41,7 +41,7 @@ class CatalogTables:
         return self.table("release_lines")
 
     def track_lines(self) -> DataFrame:
-        return self.table("track_lines")
+        return self.table("track_lines", cpu_heavy=True)
 
     def names(self) -> DataFrame:
         return self.table("favourite_names")

@@ -133,14 +133,14 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
         F.lit("fields").alias("reason"),
     )
     f = F.col("_f")
-    numbered = number_rows(split.where(F.col("_nf") >= 3), "line_no", "track_id")
     remixers = F.when(F.col("_nf") >= 4, parse_id_list(_field(f, 4)))
     has_remixers = F.coalesce(F.size(remixers) > 0, F.lit(False))
     release_id = parse_int(_field(f, 1))
     artist_ids = parse_id_list(_field(f, 2))
-    typed = numbered.select(
+    # All per-line parsing happens before numbering, in the scan's tasks;
+    # the numbering step then only orders the parsed rows of each range.
+    typed = split.where(F.col("_nf") >= 3).select(
         "line_no",
-        "track_id",
         F.array(release_id).alias("release_ids"),
         artist_ids.alias("artist_ids"),
         F.when(has_remixers, _field(f, 3))
@@ -154,7 +154,8 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
             F.lit("bad_id"),
         ).alias("reason"),
     )
-    return typed.unionByName(too_short)
+    numbered = number_rows(typed, "line_no", "track_id")
+    return numbered.select("line_no", *TRACK_COLUMNS, "reason").unionByName(too_short)
 
 
 def read_tracks_tsv(lines: DataFrame) -> DataFrame:

@@ -59,6 +59,16 @@ def normalize_text(col: Column | str) -> Column:
     return F.regexp_replace(F.lower(folded), r"[^\x00-\x7F]|[\t ]", "")
 
 
+def fold_ascii(col: Column | str) -> Column:
+    """Accents decomposed, lower case, every code point above U+007F deleted.
+
+    ``normalize_text`` without the removal of spaces and tabs.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    src, dst = _ascii_residue_table()
+    return F.regexp_replace(F.lower(F.translate(c, src, dst)), r"[^\x00-\x7F]", "")
+
+
 def strip_java_whitespace(col: Column) -> Column:
     """Remove leading and trailing code points at or below U+0020."""
     return F.regexp_replace(col, rf"^{_TRIM_CLASS}+|{_TRIM_CLASS}+\z", "")

@@ -434,3 +434,38 @@ def dump_to_graph_bundle(
     bodies = bundle_bodies(sub.artist_nodes, sub.tracklist_nodes, sub.track_nodes, sub.edges.all())
     write_bundle(spark, bodies, new_output_dir(spark, "dump_to_graph_bundle"), id_property)
     return bundle_lines(spark, bodies, id_property)
+
+
+# Learned name resolution ---------------------------------------------------------
+
+
+def _matcher_artists(spark: SparkSession, root: str) -> DataFrame:
+    """artist_id, raw_name of the artist dump, persisted for training and lookup."""
+    p = ParsedDumps(spark, root, persist_releases=False)
+    return materialize(p.artists().select("artist_id", F.col("name").alias("raw_name")))
+
+
+def learned_name_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve the listed names with a matcher trained on the artist dump.
+
+    One row per listed name: line_no, name, artist_id, artist_name (display
+    form) and score; the artist columns are NULL when no candidate scores
+    high enough.
+    """
+    from vinylgraph.operators.name_matching import train_matcher
+
+    artists = _matcher_artists(spark, root)
+    matcher = train_matcher(artists)
+    names = CatalogTables(spark, root).names().select(F.col("line_no").alias("qid"), "name")
+    resolved = matcher.resolve(names)
+    return names.join(resolved, "qid", "left").select(
+        F.col("qid").alias("line_no"), "name", "artist_id", "artist_name", "score"
+    )
+
+
+def learned_name_resolution_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out top-1 accuracy of the matcher per kind of typed variant."""
+    from vinylgraph.operators.name_matching import held_out_accuracy, train_matcher
+
+    artists = _matcher_artists(spark, root)
+    return held_out_accuracy(train_matcher(artists), artists)

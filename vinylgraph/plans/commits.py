@@ -20,8 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_SCHEMA = "table string, attempt string, rows bigint"
 
@@ -43,17 +42,16 @@ def commit_table(
 ) -> dict:
     """Write ``df`` as ``table`` unless already committed; return its record.
 
-    The row count is observed while writing, so no second pass is needed.
+    The row count is read back from the written attempt; for Parquet it
+    comes from the file footers, without reading any column.
     """
     done = committed(spark, root, table)
     if done is not None:
         return done
     attempt = uuid.uuid4().hex[:16]
-    obs = Observation(f"rows_{table}_{attempt}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     path = f"{root}/{table}/attempt-{attempt}"
-    observed.write.mode("errorifexists").format(fmt).save(path)
-    rows = obs.get["rows"]
+    df.write.mode("errorifexists").format(fmt).save(path)
+    rows = spark.read.format(fmt).load(path).count()
     record = {"table": table, "attempt": attempt, "rows": int(rows)}
     spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
         f"{root}/_commits/{table}/{attempt}"

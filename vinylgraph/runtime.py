@@ -12,7 +12,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -78,10 +77,13 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Keep a table that several later steps read.
 
-    Persisted in memory and on disk; a lost executor only causes the lost
-    blocks to be recomputed from lineage.
+    The table is written to the shared checkpoint folder and read back
+    (``cut_lineage``): it survives the loss of any executor, and its plan
+    becomes a plain scan. Later plans that read it several times (node
+    tables feed every edge kind, selections feed nodes and edges) stay
+    small instead of repeating the whole derivation at every use.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(df)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

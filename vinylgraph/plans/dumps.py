@@ -122,7 +122,7 @@ def run_ingest(spark: SparkSession, root: str, out_root: str) -> DataFrame:
         "masters": p.masters(),
         "releases": p.releases(),
         "raw_tracks": p.tracks().drop("own_artists"),
-        "malformed": xml_dump.quarantined_records(p.dumps()),
+        "malformed": xml_dump.quarantined_from_parsed(p.dumps()),
     }
     records = [commit_table(spark, df, out_root, name) for name, df in outputs.items()]
     p.release.unpersist()

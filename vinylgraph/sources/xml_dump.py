@@ -89,13 +89,16 @@ def record_scan(dumps: dict[str, DataFrame]) -> DataFrame:
 
 def quarantined_records(dumps: dict[str, DataFrame]) -> DataFrame:
     """``dump, pos, record`` of every record that is not ok."""
+    return quarantined_from_parsed(
+        {kind: parse_records(dump.select("pos", "record"), kind) for kind, dump in dumps.items()}
+    )
+
+
+def quarantined_from_parsed(parsed: dict[str, DataFrame]) -> DataFrame:
+    """``dump, pos, record`` of the records that are not ok, from parsed dumps."""
     out = None
-    for kind, dump in dumps.items():
-        rows = (
-            parse_records(dump.select("pos", "record"), kind)
-            .where(~F.col("ok"))
-            .select(F.lit(kind).alias("dump"), "pos", "record")
-        )
+    for kind, table in parsed.items():
+        rows = table.where(~F.col("ok")).select(F.lit(kind).alias("dump"), "pos", "record")
         out = rows if out is None else out.unionByName(rows)
     return out
 

@@ -469,3 +469,47 @@ def learned_name_resolution_accuracy(spark: SparkSession, root: str) -> DataFram
 
     artists = _matcher_artists(spark, root)
     return held_out_accuracy(train_matcher(artists), artists)
+
+
+# Learned master assignment --------------------------------------------------------
+
+
+def _master_inputs(spark: SparkSession, root: str):
+    from vinylgraph.operators import master_matching as mm
+
+    p = ParsedDumps(spark, root)
+    latest = p.latest_releases()
+    tracks = p.latest_tracks().select("release_id", "title")
+    profiles = materialize(mm.release_profiles(latest, tracks))
+    pairs = materialize(mm.similar_pairs(profiles))
+    return profiles, pairs
+
+
+def learned_master_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Propose masters for the latest releases that have none.
+
+    One row per such release: release_id, title, proposed_master_id and
+    score (NULL when no edition with a master is close enough).
+    """
+    from vinylgraph.operators import master_matching as mm
+
+    profiles, pairs = _master_inputs(spark, root)
+    matcher = mm.train_master_matcher(pairs, profiles)
+    known = profiles.where(F.col("master_id").isNotNull())
+    wanted = profiles.where(F.col("master_id").isNull()).select("release_id")
+    proposed = matcher.propose(pairs, known, wanted)
+    titles = ParsedDumps(spark, root, persist_releases=False).latest_releases().select("release_id", "title")
+    return (
+        wanted.join(titles, "release_id")
+        .join(proposed, "release_id", "left")
+        .select("release_id", "title", F.col("master_id").alias("proposed_master_id"), "score")
+    )
+
+
+def learned_master_assignment_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the master matcher (see ``master_matching``)."""
+    from vinylgraph.operators import master_matching as mm
+
+    profiles, pairs = _master_inputs(spark, root)
+    matcher = mm.train_master_matcher(pairs, profiles)
+    return mm.held_out_accuracy(matcher, pairs, profiles)

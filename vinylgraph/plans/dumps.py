@@ -26,7 +26,7 @@ from vinylgraph.plans.previous_files import VARIOUS_ID, VARIOUS_NAME
 
 
 class ParsedDumps:
-    """The three dumps parsed once each; parsed releases are persisted
+    """The three dumps parsed once each; parsed releases are materialized
     because releases and tracks are both extracted from them."""
 
     def __init__(self, spark: SparkSession, root: str, persist_releases: bool = True):
@@ -440,7 +440,7 @@ def dump_to_graph_bundle(
 
 
 def _matcher_artists(spark: SparkSession, root: str) -> DataFrame:
-    """artist_id, raw_name of the artist dump, persisted for training and lookup."""
+    """artist_id, raw_name of the artist dump, materialized for training and lookup."""
     p = ParsedDumps(spark, root, persist_releases=False)
     return materialize(p.artists().select("artist_id", F.col("name").alias("raw_name")))
 

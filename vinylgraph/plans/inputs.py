@@ -59,7 +59,7 @@ class CatalogTables:
 
     @cached_property
     def unique_tracks(self) -> DataFrame:
-        """Deduplicated tracks, persisted: most jobs read them several times."""
+        """Deduplicated tracks, materialized: most jobs read them several times."""
         return materialize(dedup_tracks(self.raw_tracks()))
 
     def latest_artists(self) -> DataFrame:

@@ -12,7 +12,8 @@ From artists, releases, deduplicated tracks and a list of names:
 
 The order carries meaning: the oldest edition is chosen among the selected
 releases only, and a favourite's track found only on a discarded edition
-is not in the graph. Tables read by several later steps are persisted.
+is not in the graph. Tables read by several later steps are materialized
+(``runtime.materialize``: checkpointed in the shared folder).
 """
 
 from __future__ import annotations

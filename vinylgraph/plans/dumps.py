@@ -139,7 +139,7 @@ def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
 def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Ingest, stop after the first committed output, and restart twice.
 
-    Shows the restart contract on real inputs: the first run is stopped
+    Shows the restart guarantee on real inputs: the first run is stopped
     once one output is committed (its remaining outputs never start), the
     second run completes the rest, and the third finds everything
     committed and changes nothing. The result is the committed row counts.

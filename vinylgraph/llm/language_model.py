@@ -132,6 +132,28 @@ def _file(kind: str, shard: int, path: str, counts: np.ndarray, total: int) -> p
     return _part(shard, [], {"kind": kind, "shard": shard, "path": path, "size": len(counts), "few": few, "total": int(total)})
 
 
+class _WordSums:
+    """Sums per word over the shards of a task, passed on together."""
+
+    def __init__(self, bits: int):
+        self.bits, self.pending = bits, []
+
+    def add(self, word: np.ndarray, company: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order, new = _runs(word)
+        self.pending.append((word[order][new], _added(order, new, company), _added(order, new, count)))
+        if sum(len(p[0]) for p in self.pending) >= PENDING:
+            yield from self.passed_on()
+
+    def passed_on(self) -> Iterator[pa.RecordBatch]:
+        if self.pending:
+            word, company, count = (np.concatenate(x) for x in zip(*self.pending, strict=True))
+            self.pending = []
+            order, new = _runs(word)
+            word = word[order][new]
+            sums = (_added(order, new, x).astype(np.uint32) for x in (company, count))
+            yield from _parts(shard_of(word, self.bits), word, *sums)
+
+
 @dataclass(frozen=True)
 class Discounts:
     """What is taken off counts of one, two, and three or more."""
@@ -179,13 +201,14 @@ def train_model(docs: DataFrame, folder: str, text: str = "text") -> Model:
     a row for every distinct neighbour and task, not for every occurrence.
     """
     spark = docs.sparkSession
-    bits = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
+    bits = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
     make_folder(folder)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _count_pairs(batches, bits)
 
     def first_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ended = _WordSums(bits)
         for shard, (before, after, count) in _gathered(batches, np.uint64, np.uint64, np.uint32):
             order, new = _runs(after, before)
             before, after, count = before[order][new], after[order][new], _added(order, new, count.astype(np.int64))
@@ -195,9 +218,8 @@ def train_model(docs: DataFrame, folder: str, text: str = "text") -> Model:
             order, new = _runs(before)
             sums = [_added(order, new, x.astype(np.int64)) for x in (count, count == 1, count == 2, count > 0)]
             yield _file("firsts", shard, write_shard(folder, "firsts", before[order][new], *sums), sums[0], 0)
-            order, new = _runs(after)
-            after, company = after[order][new], _added(order, new, np.ones(len(after), np.int64))
-            yield from _parts(shard_of(after, bits), after, company.astype(np.uint32), _added(order, new, count).astype(np.uint32))
+            yield from ended.add(after, np.ones(len(after), np.int64), count)
+        yield from ended.passed_on()
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, (word, company, count) in _gathered(batches, np.uint64, np.uint32, np.uint32):

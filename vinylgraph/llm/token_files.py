@@ -118,5 +118,5 @@ def read_token_files(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
                     {"id": pa.array(file.document_ids(), pa.int64()), "start": bounds[:-1] + start, "n_tokens": np.diff(bounds), "ids_crc32": pa.array(sums, pa.int64())}
                 )
 
-    paths = files.select("path", "start").repartition(F.col("path"))
+    paths = files.select("path", "start").repartition(max(files.count(), 1), "path")
     return paths.mapInArrow(read, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_column)

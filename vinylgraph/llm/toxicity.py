@@ -31,8 +31,9 @@ GAPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 DECAY = 0.6
 #: Subsequences are told apart by so many hash values.
 SLOTS = 1 << 18
-#: Most labelled texts to learn from, taken in the order of a hash of their id.
-MOST_LABELLED = 6000
+#: Most labelled texts to learn from, taken in the order of a hash of their id, and
+#: their greatest length in characters; longer ones are not learned from.
+MOST_LABELLED, LONGEST_LABELLED = 3000, 20_000
 LANDMARKS = 400
 ROUNDS = 4
 _WEIGHTS = np.array([DECAY ** (b + 1) for _, b in GAPS], np.float32)
@@ -48,7 +49,7 @@ def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     """
     first = np.zeros(len(data), bool)
     first[starts] = True
-    word = np.repeat(np.arange(len(starts)), ends - starts)
+    word = np.repeat(np.arange(len(starts), dtype=np.int32), ends - starts)
     at = np.arange(len(word)) + np.repeat(starts - np.append(0, np.cumsum(ends - starts)[:-1]), ends - starts)
     left = ends[word] - at
     slots, kinds, words = [], [], []
@@ -160,34 +161,37 @@ def train_toxicity(texts: list[str | None], labels: list[int]) -> ToxicityModel:
     slots, values = slots[order], values[order]
     bounds = np.searchsorted(owner[order], np.arange(len(names) + 1))
 
-    def kernel_with(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def kernel_with(vectors: np.ndarray, place: np.ndarray, rows: np.ndarray) -> np.ndarray:
         out = np.zeros((len(rows), vectors.shape[1]), np.float32)
         for k, r in enumerate(rows):
             part = slice(bounds[r], bounds[r + 1])
-            out[k] = values[part] @ vectors[slots[part]]
+            out[k] = values[part] @ vectors[place[slots[part]]]
         return out
 
     only_bad = np.flatnonzero((good == 0) & (bad > 0))
     suspects = only_bad[np.argsort(-bad[only_bad], kind="stable")[:2000]]
-    weight = np.zeros(SLOTS, np.float32)
     tox_docs = of[toxic].astype(np.int64)
     tox_words = word[toxic]
     for _ in range(ROUNDS):
         if not len(suspects):
             return none
         marks = np.concatenate([suspects[: LANDMARKS // 2], random.choice(harmless, min(len(harmless), LANDMARKS // 2), replace=False)])
-        vectors = np.zeros((SLOTS, len(marks)), np.float32)
+        used = np.unique(np.concatenate([slots[bounds[r] : bounds[r + 1]] for r in marks]))
+        place = np.full(SLOTS, len(used), np.int32)  # all other subsequences share a row of zeros
+        place[used] = np.arange(len(used))
+        vectors = np.zeros((len(used) + 1, len(marks)), np.float32)
         for k, r in enumerate(marks):
-            np.add.at(vectors[:, k], slots[bounds[r] : bounds[r + 1]], values[bounds[r] : bounds[r + 1]])
-        among = kernel_with(vectors, marks).astype(np.float64)
+            np.add.at(vectors[:, k], place[slots[bounds[r] : bounds[r + 1]]], values[bounds[r] : bounds[r + 1]])
+        among = kernel_with(vectors, place, marks).astype(np.float64)
         size, turn = np.linalg.eigh((among + among.T) / 2)
         root = turn[:, size > 1e-4] / np.sqrt(size[size > 1e-4])
         rows = np.concatenate([suspects, harmless])
-        x = np.hstack([kernel_with(vectors, rows) @ root, np.full((len(rows), 1), 0.3)])
+        x = np.hstack([kernel_with(vectors, place, rows) @ root, np.full((len(rows), 1), 0.3)])
         y = np.append(np.ones(len(suspects)), -np.ones(len(harmless)))
         cost = np.append(np.minimum(bad[suspects], 50) / 10, np.ones(len(harmless)))
         w = _machine(x, y, cost)
-        weight = (vectors @ (root @ w[:-1])).astype(np.float32)
+        weight = np.zeros(SLOTS, np.float32)
+        weight[used] = vectors[:-1] @ (root @ w[:-1])
         score = np.bincount(np.repeat(np.arange(len(names)), np.diff(bounds)), weight[slots] * values, len(names)) + 0.3 * w[-1]
         wrong = np.setdiff1d(np.flatnonzero(good)[np.argsort(-score[good > 0])[:1500]], harmless)
         harmless = np.union1d(harmless, wrong)
@@ -216,7 +220,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_i
     score of a text without words.
     """
     order = F.xxhash64(F.col("id").cast("string"))
-    rows = labelled.where("label in (0, 1)").select("text", "label").orderBy(order, "text").limit(most_labelled).collect()
+    rows = labelled.where("label in (0, 1)").where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_LABELLED).select("text", "label").orderBy(order, "text").limit(most_labelled).collect()
     model = docs.sparkSession.sparkContext.broadcast(train_toxicity([r.text for r in rows], [r.label for r in rows]))
 
     def measure():

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinylgraph.runtime import materialize
+from vinylgraph.llm.stored import stored
 
 #: Words, as a count of tokens that needs no tokenizer.
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -94,7 +94,7 @@ def mix_sources(
         *own.values(), "_mix_epoch", F.pmod(F.shiftright(order, 20), F.lit(SLICES)).alias("_mix_slice"), "_mix_tokens"
     )
     keys = [*own.values(), "_mix_epoch", "_mix_slice"]
-    slices = materialize(sizes.groupBy(*keys).agg(F.sum("_mix_tokens").alias("tokens")))
+    slices = stored(sizes.groupBy(*keys).agg(F.sum("_mix_tokens").alias("tokens")), "mix_slices")
 
     leaves = slices.where("_mix_epoch = 0").groupBy(*own.values()).agg(F.sum("tokens").alias("tokens"))
     for n in names:
@@ -109,7 +109,8 @@ def mix_sources(
     last = F.min(F.when(F.col("_mix_before") + F.col("tokens") >= F.col("budget"), F.struct("_mix_epoch", "_mix_slice", "_mix_before")))
     ends = _join_nodes(slices, budgets.select(*own.values(), "budget"), list(own.values()))
     ends = ends.groupBy(*own.values(), "budget").agg(last.alias("_mix_end"))
-    ends = materialize(ends.where("budget > 0").withColumn("_mix_left", F.col("budget") - F.col("_mix_end._mix_before")).drop("budget"))
+    ends = ends.where("budget > 0").withColumn("_mix_left", F.col("budget") - F.col("_mix_end._mix_before")).drop("budget")
+    ends = stored(ends, "mix_ends")  # a row per source: where Spark finds it small, the texts stay where they are
 
     drawn = _join_nodes(rows, ends, list(own.values())).withColumn("_mix_epoch", epochs)
     drawn = drawn.withColumn("_mix_order", order).withColumn("_mix_slice", F.pmod(F.shiftright("_mix_order", 20), F.lit(SLICES)))

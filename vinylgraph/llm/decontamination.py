@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinylgraph.runtime import materialize
+from vinylgraph.llm.stored import stored
 
 #: Words in a shingle.
 WORDS = 5
@@ -64,13 +64,13 @@ def find_contaminated(
     once for its id, by its best match. Which table is sent to all executors, if any, is
     left to Spark, which knows their sizes.
     """
-    items = materialize(sketch_items(items, item_id, item_text, containment))
+    items = stored(sketch_items(items, item_id, item_text, containment), "item_sketches")
     wanted = items.select(F.explode("sketch").alias("hash")).distinct()
     top = wanted.agg(F.max("hash")).first()[0]
     own = docs.select(F.col(id_column).alias("doc"), F.col(text).alias("body"))
     values = own.select("doc", F.explode(shingles(F.col("body"))).alias("hash"))
     found = values.where(F.col("hash") <= F.lit(top).cast("long")).join(wanted, "hash", "left_semi")
-    found = materialize(found.distinct())
+    found = stored(found.distinct(), "found_values")
     pairs = found.join(items.select("item", F.explode("sketch").alias("hash")), "hash").select("doc", "item").distinct()
 
     sets = own.join(found.select("doc").distinct(), "doc", "left_semi").select("doc", F.array_distinct(shingles(F.col("body"))).alias("all"))

@@ -83,16 +83,21 @@ def _fewest(values: Column, similarity: float) -> Column:
     return F.when(values < similarity * LISTED, F.ceil(values * similarity - 1e-9)).otherwise(chance)
 
 
+def _alike(similarity: float) -> Column:
+    """Whether the sketches of two texts share as much as those of similar texts must."""
+    whole = (F.col("a.size") <= SKETCH) & (F.col("b.size") <= SKETCH)
+    exact = F.ceil(similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-9)
+    some = int(similarity * SKETCH - SAFETY * (similarity * (1 - similarity) * SKETCH) ** 0.5)
+    return F.size(F.array_intersect("a.sketch", "b.sketch")) >= F.when(whole, exact).otherwise(some)
+
+
 def _likely(similarity: float) -> Column:
     """Whether the smallest values of two texts' union say that they may be similar."""
-    both = F.array_intersect("a.sketch", "b.sketch")
+    both = F.transform(F.array_intersect("a.sketch", "b.sketch"), _unsigned)
     union = F.slice(F.array_sort(F.transform(F.array_union("a.sketch", "b.sketch"), _unsigned)), 1, SKETCH)
-    shared = F.size(F.filter(both, lambda v: _unsigned(v) <= F.element_at(union, -1)))
-    whole = (F.col("a.size") <= SKETCH) & (F.col("b.size") <= SKETCH)
-    least = F.when(whole, F.size(both) / F.size(F.array_union("a.sketch", "b.sketch"))).otherwise(
-        shared / F.size(union) + SAFETY * (similarity * (1 - similarity) / SKETCH) ** 0.5
-    )
-    return least >= similarity - 1e-9
+    share = lambda u: F.size(F.array_intersect(both, u)) / F.size(u)
+    estimate = F.element_at(F.transform(F.array(union), share), 1)
+    return estimate >= similarity - SAFETY * (similarity * (1 - similarity) / SKETCH) ** 0.5
 
 
 def _unsigned(value: Column) -> Column:
@@ -124,7 +129,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     first = first.join(about.alias("a"), F.col("a") == F.col("a.id")).join(about.alias("b"), F.col("b") == F.col("b.id"))
     in_lists = stored(own.join(lists.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>"), "sets")
     in_lists = in_lists.dropDuplicates(["id"])
-    links = stored(_verified(first.where(_likely(similarity)).select("a.id", F.col("b.id").alias("b")).toDF("a", "b"), in_lists, similarity), "links")
+    links = stored(_verified(first.where(_alike(similarity) & _likely(similarity)).select("a.id", F.col("b.id").alias("b")).toDF("a", "b"), in_lists, similarity), "links")
 
     groups = smallest_reachable(links)
     rest = _across_groups(lists, about, groups, similarity)
@@ -166,9 +171,9 @@ def _across_groups(lists: DataFrame, about: DataFrame, groups: DataFrame, simila
     once = F.array_min(F.array_intersect("a.lists", "b.lists")) == F.col("a.value")
     pairs = members.alias("a").join(
         members.alias("b"),
-        (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & once & _likely(similarity),
+        (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & once & _alike(similarity),
     )
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    return pairs.where(_likely(similarity)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

@@ -220,7 +220,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_i
     score of a text without words.
     """
     order = F.xxhash64(F.col("id").cast("string"))
-    rows = labelled.where("label in (0, 1)").where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_LABELLED).select("text", "label").orderBy(order, "text").limit(most_labelled).collect()
+    usable = labelled.where("label in (0, 1)").where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_LABELLED)
+    last = usable.select(order.alias("place")).orderBy("place").limit(most_labelled).agg(F.max("place")).first()[0]
+    rows = usable.where(order <= F.lit(last)).select("id", "text", "label").collect()
+    rows = sorted(rows, key=lambda row: (row.id is None, row.id, row.text or ""))
     model = docs.sparkSession.sparkContext.broadcast(train_toxicity([r.text for r in rows], [r.label for r in rows]))
 
     def measure():

@@ -167,15 +167,85 @@ def _across_groups(lists: DataFrame, about: DataFrame, groups: DataFrame, simila
     open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value")
     placed = stored(placed.join(open_lists, "value", "left_semi"), "open_lists")
     members = placed.groupBy("id").agg(F.first("component").alias("component"), F.collect_set("value").alias("lists")).join(about, "id")
-    members = stored(members.select("*", F.explode("lists").alias("value")), "members")
-    once = F.array_min(F.array_intersect("a.lists", "b.lists")) == F.col("a.value")
-    pairs = members.alias("a").join(
-        members.alias("b"),
-        (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & once & _alike(similarity),
-    )
+    members = members.select(F.explode("lists").alias("value"), "id", "component", "size", F.array_sort("lists").alias("lists"), "sketch")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value, rows in _lists(batches):
+            for a, b in _alike_members(value, rows, similarity):
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    pairs = members.repartition("value").sortWithinPartitions("value", "id").mapInArrow(compare, "a long, b long")
+    pairs = pairs.join(about.alias("a"), F.col("a") == F.col("a.id")).join(about.alias("b"), F.col("b") == F.col("b.id"))
     return pairs.where(_likely(similarity)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of each inverted list, which follow each other."""
+    open_value, parts = None, []
+    for batch in batches:
+        values = batch.column(0).to_numpy()
+        edges = np.flatnonzero(np.diff(values)) + 1
+        for first, end in zip([0, *edges], [*edges, len(values)], strict=True):
+            if first == end:
+                continue
+            if parts and values[first] != open_value:
+                yield open_value, pa.Table.from_batches(parts)
+                parts = []
+            open_value = values[first]
+            parts.append(batch.slice(first, end - first))
+    if parts:
+        yield open_value, pa.Table.from_batches(parts)
+
+
+def _owned(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and value of each element of a column of lists."""
+    lists = column.combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+
+
+def _alike_members(value: int, rows: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a list's members from different groups whose sketches share enough.
+
+    The shared values of all pairs are counted by matrix products, some
+    members and values at a time. A pair is reported by the first list that
+    it has in common only.
+    """
+    ids, component, size = (rows.column(k).to_numpy() for k in ("id", "component", "size"))
+    if (component == component[0]).all():
+        return
+    owner, values = _owned(rows.column("sketch"))
+    distinct, which, count = np.unique(values, return_inverse=True, return_counts=True)
+    owner, which = owner[count[which] > 1], which[count[which] > 1]
+    _, which = np.unique(which, return_inverse=True)
+    order = np.argsort(which, kind="stable")
+    owner, which = owner[order], which[order]
+    width = max(64, (4 << 20) // len(ids))
+    listed = _owned(rows.column("lists"))
+    by_member = np.searchsorted(listed[0], np.arange(len(ids) + 1))
+    least = int(similarity * SKETCH - SAFETY * (similarity * (1 - similarity) * SKETCH) ** 0.5)
+    height = max(64, (4 << 20) // len(ids))
+    for top in range(0, len(ids), height):
+        part = slice(top, min(top + height, len(ids)))
+        shared = np.zeros((part.stop - top, len(ids)), np.float32)
+        for low in range(0, int(which[-1]) + 1 if len(which) else 0, width):
+            a, b = np.searchsorted(which, [low, low + width])
+            has = np.zeros((len(ids), width), np.float32)
+            has[owner[a:b], which[a:b] - low] = 1
+            shared += has[part] @ has.T
+        both = size[part, None] + size[None]
+        whole = (size[part, None] <= SKETCH) & (size[None] <= SKETCH)
+        enough = shared >= np.where(whole, np.ceil(similarity / (1 + similarity) * both - 1e-9), least)
+        enough &= (ids[part, None] < ids[None]) & (component[part, None] != component[None])
+        found = [
+            (i + top, j) for i, j in zip(*np.nonzero(enough), strict=True)
+            if np.intersect1d(*(listed[1][by_member[k] : by_member[k + 1]] for k in (i + top, j)), assume_unique=True)[0] == value
+        ]
+        if found:
+            first, second = np.array(found).T
+            yield ids[first], ids[second]
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` that are similar on all their shingles."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))

@@ -91,7 +91,7 @@ def _part(shard: int, arrays: list[np.ndarray], file: dict | None = None) -> pa.
 def _parts(shards: np.ndarray, *arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The arrays' parts for each shard; shards ascending."""
     edges = np.flatnonzero(np.diff(shards, prepend=-1))
-    for a, b in zip(edges, np.append(edges[1:], len(shards)), strict=True):
+    for a, b in zip(edges, [*edges[1:], len(shards)], strict=False):
         yield _part(int(shards[a]), [x[a:b] for x in arrays])
 
 

@@ -18,7 +18,7 @@ def schema(columns: int) -> str:
 def packed(shards: np.ndarray, *arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each shard with its part of each array; shards must ascend."""
     edges = np.flatnonzero(np.diff(shards, prepend=-1))
-    for a, b in zip(edges, np.append(edges[1:], len(shards)), strict=True):
+    for a, b in zip(edges, [*edges[1:], len(shards)], strict=False):
         yield pa.RecordBatch.from_arrays(
             [pa.array([int(shards[a])], pa.int32()), *(pa.array([x[a:b].tobytes()], pa.binary()) for x in arrays)],
             ["shard", *(f"c{k}" for k in range(len(arrays)))],

@@ -146,7 +146,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], repeated: HashArrays, bits: in
         shards = shard_of(anchors[rest], bits)
         starts = np.append(0, np.cumsum(places["size"]))[rest]
         edges = np.flatnonzero(np.diff(shards, prepend=-1))
-        for a, b in zip(edges, np.append(edges[1:], len(shards)), strict=True):
+        for a, b in zip(edges, [*edges[1:], len(shards)], strict=False):
             size = places["size"][rest[a:b]].astype(np.int64)
             take = np.arange(size.sum()) + np.repeat(starts[a:b] - np.cumsum(size) + size, size)
             yield next(packed(shards[a : a + 1], anchors[rest[a:b]][None], places[rest[a:b]][None], bodies[take][None]))

@@ -6,7 +6,7 @@ import itertools
 import math
 import random
 
-from conftest import rows
+from sorted_rows import rows
 
 from vinylgraph.operators import network, similarity, sketches
 
@@ -30,10 +30,9 @@ def test_components_match_brute_force(spark):
             x = parent[x]
         return x
     for a, b in EDGES:
-        if a != b:
-            parent[find(a)] = find(b)
+        parent[find(a)] = find(b)
     groups = {}
-    for v in {v for e in EDGES if e[0] != e[1] for v in e}:
+    for v in {v for e in EDGES for v in e}:
         groups.setdefault(find(v), []).append(v)
     expected = {v: (min(g), len(g)) for g in groups.values() for v in g}
     assert got == expected

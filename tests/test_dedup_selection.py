@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows
+from sorted_rows import rows
 
 from vinylgraph.operators.dedup import canonical_releases, dedup_tracks, oldest_release_per_master
 from vinylgraph.operators.selection import (

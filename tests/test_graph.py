@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows, sort_key
+from sorted_rows import rows, sort_key
 from pyspark.sql import functions as F
 
 from vinylgraph.operators import graph

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import rows
+from sorted_rows import rows
 from vinylgraph.plans import previous_files as pf
 from vinylgraph.plans.sql import standalone_sql
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows
+from sorted_rows import rows
 
 from vinylgraph.operators import resolve, snapshots
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows, sort_key
+from sorted_rows import rows, sort_key
 
 from vinylgraph.sources import tsv
 from vinylgraph.sources.sinks import tsv_line

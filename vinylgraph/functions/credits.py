@@ -43,11 +43,11 @@ def remixer_credits(extra_artists: Column) -> Column:
     """Ids of extra artists whose role is exactly 'Remix', in order.
 
     'remix', 'Remix ' and 'Remix, Producer' do not count. ``extra_artists``
-    is an array of structs with string fields ``id`` and ``role``; ids are
-    cast strictly, an invalid one giving NULL in the list.
+    is an array of structs with string fields ``id`` and ``role``; credits
+    without a valid id are left out.
     """
     kept = F.filter(F.coalesce(extra_artists, F.array()), lambda a: a["role"] == F.lit(REMIX_ROLE))
-    return F.transform(kept, lambda a: parse_int(a["id"]))
+    return F.filter(F.transform(kept, lambda a: parse_int(a["id"])), lambda i: i.isNotNull())
 
 
 def inherit_release_artists(own_ids: Column, release_ids: Column) -> Column:

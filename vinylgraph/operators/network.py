@@ -13,6 +13,8 @@ a lost executor never recomputes earlier rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +31,20 @@ def undirected_edges(pairs: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """``artist_id, component, size``: component = smallest id in it.
 
     Minimum-label propagation: every vertex starts with its own id and in
     each round takes the smallest label among itself and its neighbours.
-    Rounds stop when no label changes (at most the graph's diameter).
+    Rounds go on until no label changes. An artist that is only paired with
+    itself is a component of its own.
     """
     edges = materialize(undirected_edges(pairs))
     labels = cut_lineage(
-        edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v"))
+        pairs.select(F.explode(F.array("source", "target")).alias("v")).distinct().withColumn("label", F.col("v"))
     )
     checked = labels
-    for i in range(max_rounds):
+    for i in count():
         offers = (
             edges.join(labels.withColumnRenamed("v", "src"), "src")
             .groupBy(F.col("dst").alias("v"))
@@ -63,14 +66,13 @@ def connected_components(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
         if moved == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    edges.unpersist()
     return labels.join(sizes, "label").select(
         F.col("v").alias("artist_id"), F.col("label").alias("component"), "size"
     )
 
 
 def pagerank(
-    pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5, max_rounds: int = 1000
+    pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5
 ) -> DataFrame:
     """``artist_id, rank``: PageRank of the directed pair graph.
 
@@ -78,15 +80,14 @@ def pagerank(
     Power iteration; every few rounds the round's largest relative change
     is checked and iteration stops once it is below ``tol``, which bounds
     the remaining error by about ``tol * damping / (1 - damping)``. Edges carry
-    their weight 1/outdeg(source) and are hash-partitioned by source once,
-    so each round only shuffles the rank vector and the contributions.
+    their weight 1/outdeg(source).
     """
     directed = pairs.where(F.col("source") != F.col("target")).select(
         F.col("source").alias("u"), F.col("target").alias("v")
     ).distinct()
     outdeg = directed.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     edges = materialize(
-        directed.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w")).repartition("u")
+        directed.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w"))
     )
     vertices = materialize(
         directed.select(F.col("u").alias("id")).unionByName(directed.select(F.col("v").alias("id"))).distinct()
@@ -96,7 +97,7 @@ def pagerank(
         return vertices.select(F.col("id").alias("artist_id"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     ranks = cut_lineage(vertices.select("id", F.lit(1.0 / n).alias("rank")))
-    for i in range(max_rounds):
+    for i in count():
         contrib = (
             edges.join(ranks.select(F.col("id").alias("u"), "rank"), "u")
             .groupBy(F.col("v").alias("id"))
@@ -117,7 +118,6 @@ def pagerank(
         ranks = delta.select("id", "rank")
         if worst is not None and worst < tol:
             break
-    edges.unpersist()
     return ranks.select(F.col("id").alias("artist_id"), "rank")
 
 
@@ -149,5 +149,4 @@ def hops_from_sources(pairs: DataFrame, sources: DataFrame, max_hops: int | None
         )
         frontier = cut_lineage(reached)
         visited = cut_lineage(visited.unionByName(frontier))
-    edges.unpersist()
     return visited.select(F.col("v").alias("artist_id"), F.col("hops").cast("int").alias("hops"), "nearest")

@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from vinylgraph.functions.credits import credit_ids, title_key
 
 
-def distinct_titles_per_artist(tracks: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_titles_per_artist(tracks: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """``artist_id, titles``: estimated distinct normalized titles per artist.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; small counts
-    are effectively exact (linear counting).
+    A HyperLogLog sketch with 2^``lg_config_k`` registers at most (0.8%
+    standard deviation); it starts as a plain list of hashes, so small counts
+    are exact and take little memory.
     """
     per_credit = tracks.select(
         F.explode(F.array_distinct("artist_ids")).alias("artist_id"),
         title_key(F.col("title")).alias("title_key"),
     )
     return per_credit.groupBy("artist_id").agg(
-        F.approx_count_distinct("title_key", rsd).cast("double").alias("titles")
+        F.hll_sketch_estimate(F.hll_sketch_agg("title_key", lg_config_k)).cast("double").alias("titles")
     )
 
 

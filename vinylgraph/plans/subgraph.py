@@ -78,6 +78,12 @@ def select_favorites(
     return FavoriteSelection(favourites, t1, r1, r2, t2)
 
 
+def _one_per_release(releases: DataFrame) -> DataFrame:
+    """One row per release id, the smallest where the lines of an id differ."""
+    rest = [c for c in releases.columns if c != "release_id"]
+    return releases.groupBy("release_id").agg(F.min(F.struct(*rest)).alias("r")).select("release_id", *(f"r.{c}" for c in rest))
+
+
 def build_subgraph(
     artists: DataFrame, releases: DataFrame, tracks: DataFrame, names: DataFrame
 ) -> Subgraph:
@@ -92,7 +98,7 @@ def build_subgraph(
         for t in assign_node_ids(
             [
                 (graph.ARTIST, artist_rows),
-                (graph.TRACKLIST, graph.tracklist_node_rows(sel.kept_releases)),
+                (graph.TRACKLIST, graph.tracklist_node_rows(_one_per_release(sel.kept_releases))),
                 (graph.TRACK, graph.track_node_rows(sel.graph_tracks)),
             ]
         )

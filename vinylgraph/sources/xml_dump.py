@@ -67,7 +67,10 @@ def parse_records(dump: DataFrame, kind: str) -> DataFrame:
     ``kind`` is 'artist', 'master' or 'release'. All input columns are kept.
     """
     tag = ROW_TAGS[kind]
-    parsed = dump.withColumn("x", F.from_xml(F.col("record"), SCHEMAS[kind], XML_OPTIONS))
+    # Passed through an array, the parsed record is a value of its own for the optimizer,
+    # which would otherwise copy the parser into every later use of it.
+    record = F.from_xml(F.col("record"), SCHEMAS[kind], XML_OPTIONS)
+    parsed = dump.select("*", F.explode_outer(F.array(record)).alias("x"))
     ok = (
         record_shape_ok(F.col("record"), tag)
         & F.col(f"x.{CORRUPT}").isNull()
@@ -104,11 +107,15 @@ def quarantined_from_parsed(parsed: dict[str, DataFrame]) -> DataFrame:
 
 
 def credit_ids(credits: Column) -> Column:
-    """Ids of a credits element (``struct<artist: array<...>>``), [] when absent."""
-    return F.transform(
+    """Ids of a credits element (``struct<artist: array<...>>``), [] when absent.
+
+    Credits without a valid id are left out.
+    """
+    ids = F.transform(
         F.coalesce(credits["artist"], F.array().cast("array<struct<id: string>>")),
         lambda a: parse_int(a["id"]),
     )
+    return F.filter(ids, lambda i: i.isNotNull())
 
 
 def artists_from_parsed(parsed: DataFrame) -> DataFrame:

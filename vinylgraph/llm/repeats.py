@@ -263,7 +263,7 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     Stretches of one text may touch or overlap.
     """
     spark = docs.sparkSession
-    bits = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    bits = max(7, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
     folder = make_folder(new_output_dir(spark, "anchors"))
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
 

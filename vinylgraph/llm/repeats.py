@@ -40,6 +40,8 @@ PASSAGE, GRAM = 50, 16
 STRETCH = 35
 #: Stretches or anchors that a task gathers before it passes them on.
 PENDING = 1_500_000
+#: Suffixes sorted together, beyond those of a single anchor.
+SUFFIXES = 50_000
 _WIDTH = PASSAGE + STRETCH - 1
 
 #: One place of a stretch: document id, hash of its text, first byte, length.
@@ -231,17 +233,23 @@ def _later_places(anchors: np.ndarray, places: np.ndarray, body: np.ndarray) ->
     later, kinds = _copies(hashes, places)
     found = [places[later]]
     _, group, members = np.unique(anchors[kinds], return_inverse=True, return_counts=True)
-    kinds = kinds[members[group] > 1]
+    several = members[group] > 1
+    kinds, group = kinds[several][order := np.argsort(group[several], kind="stable")], group[several][order]
     if len(kinds):
-        bodies = np.zeros((len(kinds), _WIDTH), np.uint8)
-        inside = np.arange(_WIDTH) < sizes[kinds][:, None]
-        bodies[inside] = body[(starts[kinds][:, None] + np.arange(_WIDTH))[inside]]
-        owner = places["id"][kinds]
+        # equal windows have equal anchors, so each anchor's stretches can be looked at apart
+        before = np.cumsum(sizes[kinds] - PASSAGE + 1)
+        block = before[np.searchsorted(group, group)] // SUFFIXES
         parts = []
-        for length, rows, at in repeat_groups(bodies, sizes[kinds]):
-            ids = owner[rows]
-            for k in np.flatnonzero(ids > ids.min()):
-                parts.append((rows[k], at[k], length))
+        for own in np.split(np.arange(len(kinds)), np.flatnonzero(np.diff(block)) + 1):
+            size = sizes[kinds[own]]
+            bodies = np.zeros((len(own), _WIDTH), np.uint8)
+            inside = np.arange(_WIDTH) < size[:, None]
+            bodies[inside] = body[(starts[kinds[own]][:, None] + np.arange(_WIDTH))[inside]]
+            owner = places["id"][kinds[own]]
+            for length, rows, at in repeat_groups(bodies, size):
+                ids = owner[rows]
+                for k in np.flatnonzero(ids > ids.min()):
+                    parts.append((own[rows[k]], at[k], length))
         if parts:
             which, at, length = np.array(parts, np.int64).T
             # the same stretch may stand several times in the smallest document that has it

@@ -246,12 +246,14 @@ def _later_places(anchors: np.ndarray, places: np.ndarray, body: np.ndarray) ->
             inside = np.arange(_WIDTH) < size[:, None]
             bodies[inside] = body[(starts[kinds[own]][:, None] + np.arange(_WIDTH))[inside]]
             owner = places["id"][kinds[own]]
+            found_here = []
             for length, rows, at in repeat_groups(bodies, size):
-                ids = owner[rows]
-                for k in np.flatnonzero(ids > ids.min()):
-                    parts.append((own[rows[k]], at[k], length))
+                late = owner[rows] > owner[rows].min()
+                found_here.append(np.stack([own[rows[late]], at[late], np.full(late.sum(), length)]).astype(np.int32))
+            if found_here:
+                parts.append(np.concatenate(found_here, axis=1))
         if parts:
-            which, at, length = np.array(parts, np.int64).T
+            which, at, length = np.concatenate(parts, axis=1).astype(np.int64)
             # the same stretch may stand several times in the smallest document that has it
             order = np.argsort(hashes, kind="stable")
             low, high = (np.searchsorted(hashes[order], hashes[kinds[which]], side) for side in ("left", "right"))

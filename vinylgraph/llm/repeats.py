@@ -75,7 +75,8 @@ def window_anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inner = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts = np.repeat(starts, pieces) + inner * STRETCH
         count = np.minimum(np.repeat(ends, pieces) - starts, STRETCH)
-    return starts, count, low[starts]
+    # the smallest hashes all begin with zeros; mixed again, they spread evenly over the shards
+    return starts, count, mixed(low[starts])
 
 
 def _anchors_of_documents(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:

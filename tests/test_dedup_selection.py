@@ -24,18 +24,17 @@ def test_dedup_keeps_lowest_id_and_concatenates_release_lists(spark):
     t = tracks(
         spark,
         [
-            (1, [1], [8], "title1", []),
-            (2, [2], [5, 9], "title2", [8]),
-            (3, [3], [8], "title1", []),
-            (4, [4], [5], "title3", [3]),
-            (5, [5], [9, 5], "TitLe2", [8]),
+            (12, [70], [2], "Night Train", []),
+            (15, [71, 72], [2], "night  train", []),
+            (18, [70], [2], "Night Train", [6]),
+            (21, [73], [4, 2], "Dawn", []),
+            (20, [74], [2, 4], "DAWN", []),
         ],
     )
-    got = rows(dedup_tracks(t))
-    assert got == [
-        (1, (1, 3), (8,), "title1", ()),
-        (2, (2, 5), (5, 9), "title2", (8,)),
-        (4, (4,), (5,), "title3", (3,)),
+    assert rows(dedup_tracks(t)) == [
+        (12, (70, 71, 72), (2,), "Night Train", ()),
+        (18, (70,), (2,), "Night Train", (6,)),
+        (20, (74, 73), (2, 4), "DAWN", ()),
     ]
 
 
@@ -67,42 +66,30 @@ def test_dedup_properties_on_slices(spark):
         assert firsts and firsts[0][2] == list(r.artist_ids)
 
 
-def selection_inputs(spark):
-    artists = spark.createDataFrame(
-        [(1, "Artist 1"), (2, "Artist 2"), (3, "Artist 3"), (4, "Artist 4")], "artist_id bigint, name string"
-    )
-    names = spark.createDataFrame([(0, "artist 2"), (1, "Artist 4"), (2, "Artist    4")], "line_no bigint, name string")
-    t = tracks(
-        spark,
-        [(1, [0], [1], "a", []), (2, [2], [3], "b", [44]), (3, [5], [6], "c", [4]), (4, [8], [2], "d", [10, 11]), (5, [10], [4], "e", [])],
-    )
+def test_selection_chain(spark):
+    artists = spark.createDataFrame([(10, "Los Pájaros"), (11, "Brass Unit"), (12, "Nils Holm")], "artist_id bigint, name string")
+    names = spark.createDataFrame([(0, "los pajaros"), (1, "NILSHOLM"), (2, "Nobody")], "line_no bigint, name string")
+    performed, remixed, other, shared = (100, [1], [10], "a", []), (101, [1, 2], [11], "b", [12]), (102, [3], [11], "c", []), (103, [4, 999], [11, 12], "d", [])
+    t = tracks(spark, [performed, remixed, other, shared])
     releases = spark.createDataFrame(
-        [(1, 33, "r", [2, 3]), (2, 44, "r", [4]), (3, 55, "r", [1]), (4, 33, "r", [2, 3]), (5, 66, "r", [10, 11]), (8, 66, "r", [10, 11]), (10, None, "r", [4])],
-        RELEASE_SCHEMA,
+        [(1, 50, "r", [10]), (2, 50, "r", [10]), (3, None, "s", [11]), (4, None, "t", [12]), (5, 60, "u", [10])], RELEASE_SCHEMA
     )
-    return artists, names, t, releases
-
-
-def test_selection_chain(spark):
-    artists, names, t, releases = selection_inputs(spark)
     fav = favorite_artists(artists, names)
-    assert rows(fav) == [(2, "Artist 2"), (4, "Artist 4")]
-    t1 = tracks_by_artists(t, fav)
-    assert rows(t1, "track_id") == [(3,), (4,), (5,)]
-    r1 = releases_by_tracks(releases, t1)
-    assert rows(r1, "release_id") == [(5,), (8,), (10,)]
-    r2 = canonical_releases(r1)
-    assert rows(r2, "release_id") == [(5,), (10,)]
-    picked = releases.where("release_id in (2, 8)")
-    assert rows(tracks_by_releases(t, picked), "track_id") == [(2,), (4,)]
+    assert rows(fav) == [(10, "Los Pájaros"), (12, "Nils Holm")]
+    theirs = tracks_by_artists(t, fav)
+    assert rows(theirs, "track_id") == [(100,), (101,), (103,)]
+    found = releases_by_tracks(releases, theirs)
+    assert rows(found, "release_id") == [(1,), (2,), (4,)]
+    assert rows(canonical_releases(found), "release_id") == [(1,), (4,)]
+    assert rows(tracks_by_releases(t, releases.where("release_id in (2, 3)")), "track_id") == [(101,), (102,)]
 
 
 def test_oldest_release_ignores_null_masters(spark):
     releases = spark.createDataFrame(
-        [(99, 1, "a", [1]), (999, 1, "b", [1]), (5, None, "c", [1]), (3, None, "d", [1])], RELEASE_SCHEMA
+        [(40, 7, "a", [1]), (38, 7, "b", [1]), (41, 8, "c", [1]), (2, None, "d", [1])], RELEASE_SCHEMA
     )
-    assert rows(oldest_release_per_master(releases), "master_id", "release_id") == [(1, 99)]
-    assert rows(canonical_releases(releases), "release_id") == [(3,), (5,), (99,)]
+    assert rows(oldest_release_per_master(releases), "master_id", "release_id") == [(7, 38), (8, 41)]
+    assert rows(canonical_releases(releases), "release_id") == [(2,), (38,), (41,)]
 
 
 def test_blank_listed_name_matches_empty_normalized_names(spark):

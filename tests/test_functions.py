@@ -15,8 +15,8 @@ def one(spark, expr_fn, values, dtype="string"):
 
 
 def test_normalize_text_cases(spark):
-    values = ["TEST", "Rüter", " This is a\tTest ", "something!(blabla remix?)", "Øß Łódź", "Война", "a\nb", "K"]
-    expected = ["test", "ruter", "thisisatest", "something!(blablaremix?)", "odz", "", "a\nb", "k"]
+    values = ["TEST", "Rüter", " This is a\tTest ", "wait!(late night mix?)", "Øß Łódź", "Война", "a\nb", "K"]
+    expected = ["test", "ruter", "thisisatest", "wait!(latenightmix?)", "odz", "", "a\nb", "k"]
     assert one(spark, normalize_text, values) == expected
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sorted_rows import rows, sort_key
+from sorted_rows import rows
 from pyspark.sql import functions as F
 
 from vinylgraph.operators import graph
@@ -10,19 +10,14 @@ from vinylgraph.operators.numbering import assign_node_ids
 
 
 def node_tables(spark):
-    artists = spark.createDataFrame([(3, 3), (5, 5), (8, 8), (9, 9)], "source_id bigint, node_id bigint")
+    """Three artists; artist 999 and release 12345 are credited but are no nodes."""
+    artists = spark.createDataFrame([(20, 20), (21, 21), (30, 30)], "source_id bigint, node_id bigint")
     releases = spark.createDataFrame(
-        [(1, [5], 10), (3, [8], 12), (88, [3, 8], 97), (99, [4], 108)],
+        [(400, [20, 21], 430), (401, [30, 999], 431), (402, [], 432)],
         "source_id bigint, artist_ids array<bigint>, node_id bigint",
     )
     tracks = spark.createDataFrame(
-        [
-            (1, [3], [8], [], 109),
-            (2, [99], [5, 9], [8], 110),
-            (3, [1], [3], [], 111),
-            (4, [1], [9], [3], 112),
-            (5, [88], [9, 3], [], 113),
-        ],
+        [(7, [400, 402], [20], [21], 440), (8, [401], [999], [30, 20], 441), (9, [12345], [21], [], 442)],
         "source_id bigint, release_ids array<bigint>, artist_ids array<bigint>, remixer_ids array<bigint>, node_id bigint",
     )
     return artists, releases, tracks
@@ -30,20 +25,17 @@ def node_tables(spark):
 
 def test_edge_kinds(spark):
     e = graph.build_edges(*node_tables(spark))
-    assert rows(e.artist_release, "src", "dst") == [(3, 97), (5, 10), (8, 12), (8, 97)]
-    assert rows(e.release_track, "src", "dst") == [(10, 111), (10, 112), (12, 109), (97, 113), (108, 110)]
-    assert rows(e.artist_track, "src", "dst") == [(3, 111), (3, 113), (5, 110), (8, 109), (9, 110), (9, 112), (9, 113)]
-    assert rows(e.remixer_track, "src", "dst") == [(3, 112), (8, 110)]
-    assert e.all().count() == 4 + 5 + 7 + 2
+    assert rows(e.artist_release, "src", "dst") == [(20, 430), (21, 430), (30, 431)]
+    assert rows(e.release_track, "src", "dst") == [(430, 440), (431, 441), (432, 440)]
+    assert rows(e.artist_track, "src", "dst") == [(20, 440), (21, 442)]
+    assert rows(e.remixer_track, "src", "dst") == [(20, 441), (21, 440), (30, 441)]
+    assert e.all().count() == 11
 
 
 def test_co_credits_both_directions(spark):
     artists, releases, tracks = node_tables(spark)
     e = graph.build_edges(artists, releases, tracks)
-    pairs = rows(graph.co_credits(e.from_artists(), artists))
-    expected = {(3, 8), (3, 9), (5, 8), (5, 9), (8, 9)}
-    expected |= {(b, a) for a, b in expected}
-    assert pairs == sorted(expected, key=sort_key)
+    assert rows(graph.co_credits(e.from_artists(), artists)) == [(20, 21), (20, 30), (21, 20), (30, 20)]
 
 
 def test_self_pair_needs_two_edges_to_one_node(spark):
@@ -54,10 +46,10 @@ def test_self_pair_needs_two_edges_to_one_node(spark):
     assert rows(graph.co_credits(edges, artists)) == [(1, 1)]
 
 
-def test_node_ids_offsets(spark):
-    t = [spark.createDataFrame([(1,), (2,), (3,)], "source_id bigint") for _ in range(3)]
-    out = assign_node_ids([("A", t[0]), ("B", t[1]), ("C", t[2])])
-    assert [rows(o, "node_id") for o in out] == [[(1,), (2,), (3,)], [(4,), (5,), (6,)], [(7,), (8,), (9,)]]
+def test_node_ids_start_after_the_last_label(spark):
+    a, b, c = (spark.createDataFrame([(i,) for i in ids], "source_id bigint") for ids in ([2, 9], [1], [4, 6]))
+    out = assign_node_ids([("A", a), ("B", b), ("C", c)])
+    assert [rows(o, "node_id") for o in out] == [[(2,), (9,)], [(10,)], [(14,), (16,)]]
 
 
 def test_node_id_zero_does_not_collide(spark):
@@ -82,5 +74,5 @@ def test_edge_counts_zero_for_artists_without_edges(spark):
     e = graph.build_edges(extra, releases, tracks)
     got = dict((r.artist_id, (r.tracklists, r.tracks, r.remixes)) for r in graph.artist_edge_counts(extra, e).collect())
     assert got[77] == (0, 0, 0)
-    assert got[3] == (1, 2, 1)
-    assert got[9] == (0, 3, 0)
+    assert got[20] == (1, 1, 1)
+    assert got[30] == (1, 0, 1)

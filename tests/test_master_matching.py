@@ -45,3 +45,14 @@ def test_held_out_accuracy(spark, data_dir):
     assert acc["proposed"] > 0
     assert acc["learned_hits"] >= 0.9 * acc["proposed"]
     assert acc["learned_hits"] >= acc["same_title_hits"] - 2
+
+
+def test_titles_in_other_scripts_stay_apart(spark):
+    # Made-up releases for the test: one artist, titles and tracks without a Latin letter.
+    releases = spark.createDataFrame(
+        [(1, None, "Зима", [7]), (2, None, "Лето", [7]), (3, None, "зима", [7])],
+        "release_id bigint, master_id bigint, title string, artist_ids array<bigint>",
+    )
+    tracks = spark.createDataFrame([(1, "Снег"), (2, "Море"), (3, "Снег")], "release_id bigint, title string")
+    pairs = mm.similar_pairs(mm.release_profiles(releases, tracks)).collect()
+    assert [(p["release_a"], p["release_b"]) for p in pairs] == [(1, 3)]

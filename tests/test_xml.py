@@ -85,3 +85,9 @@ def test_releases_and_tracks(spark):
         (21, 1, (7,), "Own", (8,)),
         (21, 2, (31,), "", ()),
     ]
+
+
+def test_record_closed_in_its_own_tag(spark):
+    records = ['<release id="6"/>', ' <release id="7" status="a>b" /> ', "<release/>", '<release id="8"/><release id="9"/>']
+    got = rows(xml_dump.record_scan({"release": dump(spark, records)}), "pos", "ok")
+    assert got == [(0, True), (1, True), (2, False), (3, False)]

@@ -45,6 +45,12 @@ HELD_OUT_PERCENT = 20
 FEATURES = ["jaccard", "same_title", "size_ratio", "common"]
 
 
+def _match_key(title: Column) -> Column:
+    """The title's key, or the title itself where no letter of it has a key (Cyrillic)."""
+    key = title_key(title)
+    return F.when(key == "", F.lower(F.trim(title))).otherwise(key)
+
+
 def release_profiles(releases: DataFrame, tracks: DataFrame) -> DataFrame:
     """release_id, master_id, artists (sorted, distinct), tokens (sorted set).
 
@@ -52,12 +58,12 @@ def release_profiles(releases: DataFrame, tracks: DataFrame) -> DataFrame:
     has release_id and title (one row per tracklist entry).
     """
     track_keys = (
-        tracks.select("release_id", title_key(F.col("title")).alias("k"))
+        tracks.select("release_id", _match_key(F.col("title")).alias("k"))
         .where(F.col("k") != "")
         .groupBy("release_id")
         .agg(F.collect_set("k").alias("_tracks"))
     )
-    own = F.concat(F.lit("title:"), title_key(F.col("title")))
+    own = F.concat(F.lit("title:"), _match_key(F.col("title")))
     return releases.join(track_keys, "release_id", "left").select(
         "release_id",
         "master_id",

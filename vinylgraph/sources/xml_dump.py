@@ -55,10 +55,11 @@ ID_FIELDS = {"artist": "id", "master": "_id", "release": "_id"}
 
 
 def record_shape_ok(record: Column, tag: str) -> Column:
-    """One element with row tag ``tag``: opens once, closes at the end."""
+    """One element with row tag ``tag``: opens once, closes at the end or in its own tag."""
     opening = rf"<{tag}[\s>/]"
     whole = rf"^\s*<{tag}[\s>/][\s\S]*</{tag}\s*>\s*\z"
-    return record.rlike(whole) & (F.size(F.regexp_extract_all(record, F.lit(opening), 0)) == 1)
+    empty = rf"^\s*<{tag}(\s[^<]*)?/>\s*\z"
+    return record.rlike(f"{whole}|{empty}") & (F.size(F.regexp_extract_all(record, F.lit(opening), 0)) == 1)
 
 
 def parse_records(dump: DataFrame, kind: str) -> DataFrame:

@@ -13,9 +13,8 @@ order and in batches of any size.
   keyed table (see ``keyed_log``).
 * ``start_canonical_releases`` additionally keeps, per master, the
   lowest-id release among the latest versions.
-* ``start_arrivals_per_hour`` counts records per hour of arrival with an
-  event-time watermark, so state for an hour is dropped once no more late
-  records are expected for it.
+* ``start_arrivals_per_hour`` counts records per hour of arrival, however
+  late they land. It adds up the counts of its batches and keeps no state.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; pass
 ``trigger={"availableNow": True}`` to process what has landed and stop.
@@ -37,7 +36,6 @@ RELEASE_DUMP_SCHEMA = "pos bigint, source_file string, record string, fetched_at
 
 # Records that may land this long after the newest record seen so far and
 # still be counted in their hour; older state is dropped.
-DEFAULT_ALLOWED_LATENESS = "14 days"
 
 # Batches between two compactions of a keyed table.
 DEFAULT_COMPACT_EVERY = 20
@@ -273,17 +271,17 @@ def canonical_releases(spark: SparkSession, root: str) -> DataFrame:
 # Arrivals per hour ---------------------------------------------------------------
 
 
-ARRIVAL_COLUMNS = ["window_start", "release_id"]
+ARRIVAL_COLUMNS = ["window_start", "release_id", "counted_by"]
 
 
 def _arrival_template(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
-        [], "window_start timestamp, release_id bigint, records bigint, malformed bigint"
+        [], "window_start timestamp, release_id bigint, counted_by bigint, records bigint, malformed bigint"
     )
 
 
 def arrival_log(spark: SparkSession, root: str) -> KeyedLog:
-    """Counts per hour and release (NULL release: malformed records)."""
+    """Each batch's counts per hour and release (NULL release: malformed records)."""
     return KeyedLog(spark, f"{root}/arrivals", ARRIVAL_COLUMNS)
 
 
@@ -294,41 +292,42 @@ def start_arrivals_per_hour(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    allowed_lateness: str = DEFAULT_ALLOWED_LATENESS,
     compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Count records per hour of ``fetched_at`` and release, with a watermark.
+    """Count records per hour of ``fetched_at`` and release.
 
-    The state is keyed by (hour, release); the watermark drops the state of
-    an hour once records older than ``allowed_lateness`` behind the newest
-    one are no longer expected. Each batch's updated counts are merged into
-    a keyed table; ``arrivals_per_hour`` sums it per hour.
+    Each batch stores its own counts, and ``arrivals_per_hour`` adds them up.
+    So no state has to expire, and no record comes too late to be counted.
     """
     p = parsed_releases(read_release_stream(spark, landing, max_files_per_trigger))
-    counts = (
-        p.where(F.col("fetched_at").isNotNull())
-        .withWatermark("fetched_at", allowed_lateness)
-        .groupBy(F.window("fetched_at", "1 hour").alias("w"), "release_id")
-        .agg(
+    arrived = p.where(F.col("fetched_at").isNotNull()).select("fetched_at", "release_id", "ok")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        log = arrival_log(batch.sparkSession, root)
+        counts = batch.groupBy(F.window("fetched_at", "1 hour").alias("w"), "release_id").agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(~F.col("ok")).alias("malformed"),
         )
-        .select(F.col("w.start").alias("window_start"), "release_id", "records", "malformed")
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        log = arrival_log(batch.sparkSession, root)
-        log.commit_batch(batch, batch_id)
+        log.commit_batch(
+            counts.select(
+                F.col("w.start").alias("window_start"), "release_id",
+                F.lit(batch_id).cast("bigint").alias("counted_by"), "records", "malformed",
+            ),
+            batch_id,
+        )
         if compact_every and batch_id % compact_every == compact_every - 1:
             log.compact(_arrival_template(batch.sparkSession), batch_id)
 
-    return _writer(counts, checkpoint, trigger).outputMode("update").foreachBatch(merge).start()
+    return _writer(arrived, checkpoint, trigger).foreachBatch(count).start()
 
 
 def arrivals_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """window_start, records, releases, malformed per hour with any record."""
     table = arrival_log(spark, root).current(_arrival_template(spark))
-    return table.groupBy("window_start").agg(
+    by_release = table.groupBy("window_start", "release_id").agg(
+        F.sum("records").alias("records"), F.sum("malformed").alias("malformed")
+    )
+    return by_release.groupBy("window_start").agg(
         F.sum("records").cast("bigint").alias("records"),
         F.count("release_id").alias("releases"),
         F.sum("malformed").cast("bigint").alias("malformed"),

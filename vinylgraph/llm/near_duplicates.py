@@ -7,9 +7,10 @@ compared by the sketch of their union, and likely pairs on all their shingles.
 
 Three things keep hot groups small. Texts with equal sets are one class from
 the start. A text joins only the lists of its rarest values: so many that a
-similar text must be in one of them. And first each list's members are
-compared with one of them only; after that, members already linked are not
-compared with each other.
+similar text must be in one of them. And links are sought in three steps:
+each list's members are compared with one of them; then texts of different
+groups are linked by their nearest candidates, until this joins no more
+groups; only then are all candidates between the groups left compared.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ WORDS = 5
 SKETCH, LISTED = 128, 64
 #: Standard deviations that an estimate may lie below the true similarity.
 SAFETY = 4.3
+#: Numbers in a block of a matrix.
+BLOCK = 4 << 20
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -83,11 +86,22 @@ def _fewest(values: Column, similarity: float) -> Column:
     return F.when(values < similarity * LISTED, F.ceil(values * similarity - 1e-9)).otherwise(chance)
 
 
+def _spread(total: Column | np.ndarray, similarity: float) -> Column | np.ndarray:
+    """Variance of the share of common values in a union's sketch, for similar texts.
+
+    ``total`` is the sum of both texts' set sizes. The sketch is drawn from the
+    union without putting values back, so little is left to chance when it
+    holds most of the union.
+    """
+    return similarity * (1 - similarity) / SKETCH * (1 - SKETCH * (1 + similarity) / total)
+
+
 def _alike(similarity: float) -> Column:
     """Whether the sketches of two texts share as much as those of similar texts must."""
+    total = F.col("a.size") + F.col("b.size")
     whole = (F.col("a.size") <= SKETCH) & (F.col("b.size") <= SKETCH)
-    exact = F.ceil(similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-9)
-    some = int(similarity * SKETCH - SAFETY * (similarity * (1 - similarity) * SKETCH) ** 0.5)
+    exact = F.ceil(similarity / (1 + similarity) * total - 1e-9)
+    some = SKETCH * (similarity - SAFETY * F.sqrt(F.greatest(_spread(total, similarity), F.lit(0.0)))) - 1
     return F.size(F.array_intersect("a.sketch", "b.sketch")) >= F.when(whole, exact).otherwise(some)
 
 
@@ -97,7 +111,8 @@ def _likely(similarity: float) -> Column:
     union = F.slice(F.array_sort(F.transform(F.array_union("a.sketch", "b.sketch"), _unsigned)), 1, SKETCH)
     share = lambda u: F.size(F.array_intersect(both, u)) / F.size(u)
     estimate = F.element_at(F.transform(F.array(union), share), 1)
-    return estimate >= similarity - SAFETY * (similarity * (1 - similarity) / SKETCH) ** 0.5
+    variance = F.greatest(_spread(F.col("a.size") + F.col("b.size"), similarity), F.lit(0.0))
+    return estimate >= similarity - SAFETY * F.sqrt(variance) - 1 / SKETCH
 
 
 def _unsigned(value: Column) -> Column:
@@ -132,10 +147,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     links = stored(_verified(first.where(_alike(similarity) & _likely(similarity)).select("a.id", F.col("b.id").alias("b")).toDF("a", "b"), in_lists, similarity), "links")
 
     groups = smallest_reachable(links)
-    rest = _across_groups(lists, about, groups, similarity)
-    more = stored(_verified(rest, in_lists, similarity), "links")
-    if not more.isEmpty():
-        groups = smallest_reachable(links.unionByName(more))
+    nearest = True
+    while True:
+        candidates = _across_groups(lists, about, groups, similarity, nearest)
+        more = stored(_verified(candidates, in_lists, similarity), "links")
+        joined = not more.isEmpty()
+        if joined:
+            links = links.unionByName(more)
+            groups = smallest_reachable(links)
+        if not nearest:
+            break
+        nearest = joined
 
     component = classes.select("key", "key2", F.col("id").alias("node")).join(groups, "node", "left").select(
         "key", "key2", F.coalesce("component", "node").alias("component")
@@ -161,8 +183,11 @@ def _inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
     ).select("value", "id")
 
 
-def _across_groups(lists: DataFrame, about: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs of texts that share a list and are not linked yet, each once."""
+def _across_groups(lists: DataFrame, about: DataFrame, groups: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """Likely pairs of texts that share a list and are not linked yet.
+
+    With ``nearest``, only the best candidate of each text in each list.
+    """
     placed = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value")
     placed = stored(placed.join(open_lists, "value", "left_semi"), "open_lists")
@@ -171,10 +196,10 @@ def _across_groups(lists: DataFrame, about: DataFrame, groups: DataFrame, simila
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value, rows in _lists(batches):
-            for a, b in _alike_members(value, rows, similarity):
+            for a, b in _alike_members(value, rows, similarity, nearest):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    pairs = members.repartition("value").sortWithinPartitions("value", "id").mapInArrow(compare, "a long, b long")
+    pairs = members.repartition("value").sortWithinPartitions("value", "id").mapInArrow(compare, "a long, b long").distinct()
     pairs = pairs.join(about.alias("a"), F.col("a") == F.col("a.id")).join(about.alias("b"), F.col("b") == F.col("b.id"))
     return pairs.where(_likely(similarity)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
@@ -204,46 +229,54 @@ def _owned(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
 
 
-def _alike_members(value: int, rows: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _in_common(owner: np.ndarray, values: np.ndarray, members: int, part: np.ndarray) -> np.ndarray:
+    """How many values each member of ``part`` shares with each of all members, by matrix products."""
+    distinct, which, count = np.unique(values, return_inverse=True, return_counts=True)
+    place = np.cumsum(count > 1) - 1
+    owner, which = owner[count[which] > 1], place[which[count[which] > 1]]
+    order = np.argsort(which, kind="stable")
+    owner, which = owner[order], which[order]
+    shared = np.zeros((len(part), members), np.float32)
+    columns = int((count > 1).sum())
+    width = min(columns, max(64, BLOCK // members))
+    for low in range(0, columns, width or 1):
+        a, b = np.searchsorted(which, [low, low + width])
+        has = np.zeros((members, width), np.float32)
+        has[owner[a:b], which[a:b] - low] = 1
+        shared += has[part] @ has.T
+    return shared
+
+
+def _alike_members(value: int, rows: pa.Table, similarity: float, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a list's members from different groups whose sketches share enough.
 
-    The shared values of all pairs are counted by matrix products, some
-    members and values at a time. A pair is reported by the first list that
-    it has in common only.
+    The members outside the list's largest group are compared with all. A
+    pair is reported by the first list that it has in common only.
     """
     ids, component, size = (rows.column(k).to_numpy() for k in ("id", "component", "size"))
-    if (component == component[0]).all():
-        return
-    owner, values = _owned(rows.column("sketch"))
-    distinct, which, count = np.unique(values, return_inverse=True, return_counts=True)
-    owner, which = owner[count[which] > 1], which[count[which] > 1]
-    _, which = np.unique(which, return_inverse=True)
-    order = np.argsort(which, kind="stable")
-    owner, which = owner[order], which[order]
-    width = max(64, (4 << 20) // len(ids))
-    listed = _owned(rows.column("lists"))
-    by_member = np.searchsorted(listed[0], np.arange(len(ids) + 1))
-    least = int(similarity * SKETCH - SAFETY * (similarity * (1 - similarity) * SKETCH) ** 0.5)
-    height = max(64, (4 << 20) // len(ids))
-    for top in range(0, len(ids), height):
-        part = slice(top, min(top + height, len(ids)))
-        shared = np.zeros((part.stop - top, len(ids)), np.float32)
-        for low in range(0, int(which[-1]) + 1 if len(which) else 0, width):
-            a, b = np.searchsorted(which, [low, low + width])
-            has = np.zeros((len(ids), width), np.float32)
-            has[owner[a:b], which[a:b] - low] = 1
-            shared += has[part] @ has.T
-        both = size[part, None] + size[None]
+    _, group, members = np.unique(component, return_inverse=True, return_counts=True)
+    outside = group != members.argmax()
+    sketches = _owned(rows.column("sketch"))
+    owner, listed = _owned(rows.column("lists"))
+    earlier = owner[listed < value], listed[listed < value]
+    few = np.flatnonzero(outside)
+    height = max(64, BLOCK // len(ids))
+    for top in range(0, len(few), height):
+        part = few[top : top + height]
+        shared = _in_common(*sketches, len(ids), part)
+        total = size[part, None] + size[None]
         whole = (size[part, None] <= SKETCH) & (size[None] <= SKETCH)
-        enough = shared >= np.where(whole, np.ceil(similarity / (1 + similarity) * both - 1e-9), least)
-        enough &= (ids[part, None] < ids[None]) & (component[part, None] != component[None])
-        found = [
-            (i + top, j) for i, j in zip(*np.nonzero(enough), strict=True)
-            if np.intersect1d(*(listed[1][by_member[k] : by_member[k + 1]] for k in (i + top, j)), assume_unique=True)[0] == value
-        ]
-        if found:
-            first, second = np.array(found).T
-            yield ids[first], ids[second]
+        some = SKETCH * (similarity - SAFETY * np.sqrt(np.maximum(_spread(total, similarity), 0))) - 1
+        enough = shared >= np.where(whole, np.ceil(similarity / (1 + similarity) * total - 1e-9), some)
+        enough &= group[part, None] != group[None]
+        enough &= _in_common(*earlier, len(ids), part) == 0
+        if nearest:
+            first = np.flatnonzero(enough.any(axis=1))
+            second = np.where(enough, shared / np.minimum(total, 2 * SKETCH), -1)[first].argmax(axis=1)
+        else:
+            first, second = np.nonzero(enough & (~outside[None] | (part[:, None] < np.arange(len(ids))[None])))
+        a, b = ids[part[first]], ids[second]
+        yield np.minimum(a, b), np.maximum(a, b)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

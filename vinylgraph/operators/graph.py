@@ -135,13 +135,20 @@ def co_credits(artist_edges: DataFrame, artist_nodes: DataFrame) -> DataFrame:
     output when an edge from a and a different edge from b end at the same
     node; both directions appear, and an artist with two edges to one node
     (a repeated credit, or performer and remixer) pairs with itself.
-    Results are artist ids (source_id), each pair once.
+    Results are artist ids (source_id), each pair once. The final distinct is
+    a partial aggregation, so a prolific artist's repeated pairs are combined
+    map-side.
+    """
+    return credits_at_nodes(artist_edges, artist_nodes).select("source", "target").distinct()
+
+
+def credits_at_nodes(artist_edges: DataFrame, artist_nodes: DataFrame) -> DataFrame:
+    """The pairs of ``co_credits`` with each node (``dst``) where they meet.
 
     Parallel edges are first collapsed to (src, dst, count), so the
     self-join on the end node sees each artist once per node; the pair
     count per node is then the square of its distinct artists, not of its
-    edges. The final distinct is a partial aggregation, so a prolific
-    artist's repeated pairs are combined map-side.
+    edges.
     """
     ids = artist_nodes.select(F.col("node_id").alias("src"), F.col("source_id").alias("artist_id"))
     collapsed = (
@@ -155,8 +162,7 @@ def co_credits(artist_edges: DataFrame, artist_nodes: DataFrame) -> DataFrame:
     return (
         a.join(b, "dst")
         .where((F.col("artist_id") != F.col("other")) | (F.col("n") > 1))
-        .select(F.col("artist_id").alias("source"), F.col("other").alias("target"))
-        .distinct()
+        .select("dst", F.col("artist_id").alias("source"), F.col("other").alias("target"))
     )
 
 

@@ -15,32 +15,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_SCAN_PARTITIONS_KEY = "vinylgraph.scan.partitions"
 
 
 def read_table(spark: SparkSession, root: str, name: str, cpu_heavy: bool = False) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``{root}/{name}.parquet``.
 
     ``cpu_heavy`` marks tables whose rows are expensive to process (XML
-    records); see ``spread`` for how such a table is read when it is
-    smaller than the cluster.
+    records). They are dealt out to as many partitions as the session
+    setting ``vinylgraph.scan.partitions`` says; unset, they stay as the
+    Parquet reader splits them, which suits files of many row groups.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread(df) if cpu_heavy else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large table is split by the Parquet reader into many partitions and
-    is returned unchanged. A table stored in fewer row groups than there
-    are cores would otherwise be parsed by a few tasks while the others
-    idle; it is spread round-robin, a shuffle that is only ever applied to
-    such small inputs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = spark.conf.get(_SCAN_PARTITIONS_KEY, None) if cpu_heavy else None
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def _is_local(spark: SparkSession) -> bool:

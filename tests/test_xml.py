@@ -91,3 +91,19 @@ def test_record_closed_in_its_own_tag(spark):
     records = ['<release id="6"/>', ' <release id="7" status="a>b" /> ', "<release/>", '<release id="8"/><release id="9"/>']
     got = rows(xml_dump.record_scan({"release": dump(spark, records)}), "pos", "ok")
     assert got == [(0, True), (1, True), (2, False), (3, False)]
+
+
+def test_extra_markup_around_a_record(spark):
+    """Made-up records: tags in CDATA or comments are text, content after the element is not allowed."""
+    records = [
+        ('<release id="1"><title>a</title></release>', True),
+        ('<release id="2"><title><![CDATA[<release x></release>]]></title></release>', True),
+        ('<release id="3"><!-- </release> --><title>a</title></release>', True),
+        ('<release id="4"/>', True),
+        ('<release id="5"></release></release>', False),
+        ('<release id="6"></release><foo></release>', False),
+        ('<release id="7"></release><foo/>', False),
+    ]
+    dump = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(records)], "pos bigint, record string")
+    found = {r.pos: r.ok for r in xml_dump.record_scan({"release": dump}).collect()}
+    assert found == {n: ok for n, (_, ok) in enumerate(records)}

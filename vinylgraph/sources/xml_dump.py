@@ -12,9 +12,9 @@ from 'Remix'.
 
 A record is *ok* when it is one well-formed element with the dump's row
 tag (surrounding white space allowed) and a decimal integer id. The
-parser flags malformed XML in a corrupt-record column; two pattern tests
+parser flags malformed XML in a corrupt-record column; pattern tests
 add what a lenient parser accepts: the record must end with the closing
-row tag and open the row tag exactly once. Records that are not ok are
+row tag, and open and close the row tag exactly once. Records that are not ok are
 excluded from every extracted table and kept for quarantine.
 
 Parsing is a narrow projection of each row: one file of any size is split
@@ -55,11 +55,15 @@ ID_FIELDS = {"artist": "id", "master": "_id", "release": "_id"}
 
 
 def record_shape_ok(record: Column, tag: str) -> Column:
-    """One element with row tag ``tag``: opens once, closes at the end or in its own tag."""
-    opening = rf"<{tag}[\s>/]"
+    """One element with row tag ``tag``: opens once, closes once at the end or in its own tag.
+
+    Tags within CDATA sections and comments are text and don't count.
+    """
+    markup = F.regexp_replace(record, r"<!\[CDATA\[[\s\S]*?\]\]>|<!--[\s\S]*?-->", "")
     whole = rf"^\s*<{tag}[\s>/][\s\S]*</{tag}\s*>\s*\z"
     empty = rf"^\s*<{tag}(\s[^<]*)?/>\s*\z"
-    return record.rlike(f"{whole}|{empty}") & (F.size(F.regexp_extract_all(record, F.lit(opening), 0)) == 1)
+    tags = lambda pattern: F.size(F.regexp_extract_all(markup, F.lit(pattern), F.lit(0)))
+    return markup.rlike(f"{whole}|{empty}") & (tags(rf"<{tag}[\s>/]") == 1) & (tags(rf"</{tag}\s*>") <= 1)
 
 
 def parse_records(dump: DataFrame, kind: str) -> DataFrame:

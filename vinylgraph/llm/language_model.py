@@ -1,22 +1,23 @@
-"""Score texts with an interpolated modified Kneser-Ney word model.
+"""Score texts with an interpolated modified Kneser-Ney word model of order 3.
 
-Spark counts the pairs of neighbouring words of the whole corpus. A word's
-probability after another is its discounted count there, plus what the
-discounts leave free times the word's probability in new company: the share of
-all distinct pairs that it ends. That one is discounted in the same way and
+Spark counts all runs of three neighbouring words of the whole corpus. A word's
+probability after two others is its discounted count there, plus what the
+discounts leave free times its probability after the nearer one. That one
+counts company instead of occurrences: how many different words come before the
+pair. A word's own probability is the share of all distinct pairs that it ends,
 interpolated with equal chances for all words and one unknown word.
 
-Pairs seen once are counted, in every statistic, but not stored: what they
-would get goes to the lower order, as is usual for models of large corpora.
-The tables are sorted hash arrays in the shared folder, mapped by the workers.
+Everything counted is stored. Most runs occur once; of these only the keys are
+kept. The tables are sorted hash arrays in the shared folder, mapped by the
+workers.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import groupby
 
 import numpy as np
@@ -33,20 +34,24 @@ from vinylgraph.llm.text_arrays import (
     find_words,
     lower_ascii,
     mixed,
-    ngram_hashes,
     prefix_hashes,
     span_hashes,
     text_chunks,
 )
 
-#: Pairs that a task gathers before it passes their counts on.
-PENDING = 4_000_000
+#: Rows that a task gathers before it passes their counts on.
+PENDING = 3_000_000
+#: The texts are read 2**TURN_BITS times, each time for the runs around a part of the
+#: words; only that part's runs are on their way between the workers at once.
+TURN_BITS = 3
 #: Chunks of text scored together; words that repeat are looked up once.
 SCORED_BYTES = 6 << 20
-BEGIN, END = mixed(np.array([1, 2], np.uint64))
+#: Marks before a text's first word, and after its last.
+BEGIN, END, BEFORE_BEGIN = mixed(np.array([1, 2, 3], np.uint64))
 
 #: Packed arrays of one shard, or the description of a written file.
-_PART = "shard int, keys binary, firsts binary, seconds binary, file string"
+_PART = "shard int, data binary, file string"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -56,102 +61,102 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def _before(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The token before each token."""
+def _before(found: np.ndarray, bounds: np.ndarray, mark: np.uint64 = BEGIN) -> np.ndarray:
+    """The token before each token; the mark before a text's first."""
     before = np.roll(found, 1)
-    before[bounds[:-1]] = BEGIN
+    before[bounds[:-1]] = mark
     return before
 
 
-def _pair_keys(before: np.ndarray, after: np.ndarray, bits: int) -> np.ndarray:
-    """Keys of pairs; their leading bits are those of the first word, so a word's pairs share a shard."""
+def _keys(before: np.ndarray, after: np.ndarray, leading: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes of both values that begin with the last bits of ``leading``."""
     both = mixed(before * np.uint64(0x9E3779B97F4A7C15) + after)
-    return both >> np.uint64(bits) | before >> np.uint64(64 - bits) << np.uint64(64 - bits)
+    return both >> np.uint64(bits) | leading << np.uint64(64 - bits)
 
 
-def _added(order: np.ndarray, new: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sums of the ordered values from each start of a new key to the next."""
-    return np.add.reduceat(values[order], np.flatnonzero(new)) if len(order) else values[:0]
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Keys of pairs as the beginning of triples, which are counted in the turn of their middle word."""
+    return _keys(before, after, after, TURN_BITS)
 
 
-def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by the keys, the last one first, and where a new combination starts in it."""
-    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-    return order, new
+def _company_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Keys of pairs as the end of triples."""
+    return _keys(before, after, before, TURN_BITS)
 
 
-def _part(shard: int, arrays: list[np.ndarray], file: dict | None = None) -> pa.RecordBatch:
-    values = [shard, *(x.tobytes() for x in arrays), *[None] * (3 - len(arrays)), file and json.dumps(file)]
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.string()]
-    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds, strict=True)], ["shard", "keys", "firsts", "seconds", "file"])
+def _triple_keys(pair: np.ndarray, after: np.ndarray, bits: int) -> np.ndarray:
+    """Keys of a pair and the word after it; their leading bits are the pair's, so they share its shard."""
+    return _keys(pair, after, pair >> np.uint64(64 - bits), bits)
 
 
-def _parts(shards: np.ndarray, *arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The arrays' parts for each shard; shards ascending."""
-    edges = np.flatnonzero(np.diff(shards, prepend=-1))
-    for a, b in zip(edges, [*edges[1:], len(shards)], strict=False):
-        yield _part(int(shards[a]), [x[a:b] for x in arrays])
+def _summed(key: np.ndarray, names: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """One row for each key, ascending: its names, which are the same in all its rows, and the sums of its values."""
+    order = np.argsort(key)
+    key = key[order]
+    at = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else order
+    sums = [np.add.reduceat(v[order].astype(np.int64), at) if len(at) else v.astype(np.int64) for v in values]
+    return key[at], [n[order[at]] for n in names], sums
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbouring words with their counts, by shards of the first word."""
-    pending: list[np.ndarray] = []
+def _part(shard: int, arrays: list[np.ndarray], file: dict | None = None) -> pa.RecordBatch:
+    values = [shard, b"".join(x.tobytes() for x in arrays), file and json.dumps(file)]
+    kinds = [pa.int32(), pa.binary(), pa.string()]
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds, strict=True)], ["shard", "data", "file"])
 
-    def counted() -> Iterator[pa.RecordBatch]:
-        before, after = np.concatenate(pending, axis=1)
-        order, new = _runs(after, before)
-        at = np.flatnonzero(new)
-        count = np.diff(np.append(at, len(order))).astype(np.uint32)
-        before, after = before[order][new], after[order][new]
-        yield from _parts(shard_of(before, bits), before, after, count)
 
-    for batch in batches:
-        for texts in text_chunks(batch.column(0)):
-            found, bounds = tokens(texts)
-            pending.append(np.stack([_before(found, bounds), found]))
-            if sum(p.shape[1] for p in pending) >= PENDING:
-                yield from counted()
-                pending = []
-    if pending:
-        yield from counted()
+class _Sums:
+    """Rows of names and values that a task gathers, sums by key and passes on by the key's shard."""
 
+    def __init__(self, bits: int, key: Callable[..., np.ndarray]):
+        self.bits, self.key, self.pending, self.size = bits, key, [], 0
 
-def _gathered(batches: Iterator[pa.RecordBatch], *kinds: type) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each shard's arrays, put together from its rows, which follow each other."""
-    rows = ((b.column(0)[i].as_py(), [b.column(k)[i].as_buffer() for k in (1, 2, 3)]) for b in batches for i in range(b.num_rows))
-    for shard, parts in groupby(rows, lambda row: row[0]):
-        columns = zip(*(part for _, part in parts), strict=True)
-        yield shard, [np.concatenate([np.frombuffer(x, kind) for x in column]) for column, kind in zip(columns, kinds, strict=True)]
+    def add(self, names: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        self.pending.append((names, values))
+        self.size += len(names[0])
+        if self.size >= PENDING:
+            yield from self.passed_on()
 
+    def passed_on(self) -> Iterator[pa.RecordBatch]:
+        if self.size:
+            names, values = ([np.concatenate(x) for x in zip(*rows, strict=True)] for rows in zip(*self.pending, strict=True))
+            self.pending, self.size = [], 0
+            key, names, values = _summed(self.key(*names), names, values)
+            arrays = [*names, *(v.astype(np.uint32) for v in values)]
+            edges = np.flatnonzero(np.diff(shard_of(key, self.bits), prepend=-1))
+            for a, b in zip(edges, [*edges[1:], len(key)], strict=True):
+                yield _part(int(shard_of(key[a : a + 1], self.bits)[0]), [x[a:b] for x in arrays])
 
-def _file(kind: str, shard: int, path: str, counts: np.ndarray, total: int) -> pa.RecordBatch:
-    """A written file, with the number of items and of those counted once to four times."""
-    few = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
-    return _part(shard, [], {"kind": kind, "shard": shard, "path": path, "size": len(counts), "few": few, "total": int(total)})
 
+def _gathered(batches: Iterator[pa.RecordBatch], names: int, values: int, files: list[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray], list[np.ndarray]]]:
+    """Each shard's names and values, put together from its rows, which follow each other.
 
-class _WordSums:
-    """Sums per word over the shards of a task, passed on together."""
+    Rows that describe files are added to ``files``.
+    """
 
-    def __init__(self, bits: int):
-        self.bits, self.pending = bits, []
+    def rows() -> Iterator[tuple[int, pa.Buffer]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if batch.column(2)[i].is_valid:
+                    files.append(batch.slice(i, 1))
+                else:
+                    yield batch.column(0)[i].as_py(), batch.column(1)[i].as_buffer()
 
-    def add(self, word: np.ndarray, company: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order, new = _runs(word)
-        self.pending.append((word[order][new], _added(order, new, company), _added(order, new, count)))
-        if sum(len(p[0]) for p in self.pending) >= PENDING:
-            yield from self.passed_on()
+    kinds = [np.dtype(np.uint64)] * names + [np.dtype(np.uint32)] * values
+    width = sum(kind.itemsize for kind in kinds)
+    for shard, parts in groupby(rows(), lambda row: row[0]):
+        columns = [[] for _ in kinds]
+        for _, data in parts:
+            start, size = 0, data.size // width
+            for column, kind in zip(columns, kinds, strict=True):
+                column.append(np.frombuffer(data, kind, size, start))
+                start += size * kind.itemsize
+        arrays = [np.concatenate(column) for column in columns]
+        yield shard, arrays[:names], arrays[names:]
 
-    def passed_on(self) -> Iterator[pa.RecordBatch]:
-        if self.pending:
-            word, company, count = (np.concatenate(x) for x in zip(*self.pending, strict=True))
-            self.pending = []
-            order, new = _runs(word)
-            word = word[order][new]
-            sums = (_added(order, new, x).astype(np.uint32) for x in (company, count))
-            yield from _parts(shard_of(word, self.bits), word, *sums)
+
+def _few(counts: np.ndarray) -> list[int]:
+    """How many of the counts are one, two, three and four."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
 @dataclass(frozen=True)
@@ -183,6 +188,7 @@ class Model:
     n_tokens: int
     n_words: int
     n_pairs: int
+    triple_discounts: Discounts
     pair_discounts: Discounts
     word_discounts: Discounts
     free: float
@@ -192,87 +198,149 @@ class Model:
 
 
 def train_model(docs: DataFrame, folder: str, text: str = "text") -> Model:
-    """Count the texts' words and pairs, and write the model under ``folder``.
-
-    Three tables: stored pairs (count), first words (their count, and how many
-    words follow once and twice, and how many in all) and words (count, and how
-    many words come before). Pairs meet by shards of the first word; each
-    shard's words are summed before they are passed on. A frequent word costs
-    a row for every distinct neighbour and task, not for every occurrence.
+    """Count the texts' words, pairs and triples, and write the model under ``folder``.
+
+    Triples meet by shards of their first two words, which gives their counts
+    and what follows each pair; pairs then meet by shards of their own, for
+    the number of words before them, and single words last. Each task sums what
+    it has before it passes it on, so a frequent word or pair costs a row for
+    every distinct neighbour and task, not for every occurrence.
+
+    Tables: ``triples`` (count), ``pairs`` (their count before a word, and how
+    many words follow once, twice, and in all), ``company`` (how many words
+    come before a pair; left out if it is one), ``firsts`` (the company of a
+    word's pairs, and how many have one, two, and any) and ``words`` (count, and
+    how many words come before). Triples and pairs seen once are in
+    ``single_triples`` and ``single_pairs``, which hold only keys.
     """
     spark = docs.sparkSession
-    bits = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    bits = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
     make_folder(folder)
 
+    def file(kind: str, shard: int, keys: np.ndarray, *columns: np.ndarray, **numbers: object) -> pa.RecordBatch:
+        path = write_shard(folder, kind, keys, *columns)
+        return _part(shard, [], {"kind": kind, "shard": shard, "path": path, "size": len(keys), **numbers})
+
+    def triples_of(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = _Sums(bits, lambda earlier, before, after: _triple_keys(_pair_keys(earlier, before), after, bits))
+            for batch in batches:
+                for texts in text_chunks(batch.column(0)):
+                    after, bounds = tokens(texts)
+                    before = _before(after, bounds)
+                    own = np.flatnonzero(before & np.uint64((1 << TURN_BITS) - 1) == turn)
+                    names = [x[own] for x in (_before(before, bounds, BEFORE_BEGIN), before, after)]
+                    yield from sums.add(names, [np.ones(len(own), np.uint32)])
+            yield from sums.passed_on()
+
+        return triples
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _count_pairs(batches, bits)
-
-    def first_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ended = _WordSums(bits)
-        for shard, (before, after, count) in _gathered(batches, np.uint64, np.uint64, np.uint32):
-            order, new = _runs(after, before)
-            before, after, count = before[order][new], after[order][new], _added(order, new, count.astype(np.int64))
-            keys, often = _pair_keys(before, after, bits)[count > 1], count[count > 1]
-            by_key = np.argsort(keys)
-            yield _file("pairs", shard, write_shard(folder, "pairs", keys[by_key], often[by_key]), count, count.sum())
-            order, new = _runs(before)
-            sums = [_added(order, new, x.astype(np.int64)) for x in (count, count == 1, count == 2, count > 0)]
-            yield _file("firsts", shard, write_shard(folder, "firsts", before[order][new], *sums), sums[0], 0)
-            yield from ended.add(after, np.ones(len(after), np.int64), count)
+        ended = _Sums(bits, _company_keys)
+        for shard, (earlier, before, after), values in _gathered(batches, 3, 1, []):
+            pair = _pair_keys(earlier, before)
+            key, (pair, before, after), (count,) = _summed(_triple_keys(pair, after, bits), [pair, before, after], values)
+            yield file("single_triples", shard, key[count == 1])
+            yield file("triples", shard, key[count > 1], count[count > 1], few=_few(count))
+            first, _, sums = _summed(pair, [], [count, count == 1, count == 2, count > 0])
+            once = sums[0] == 1
+            yield file("single_pairs", shard, first[once])
+            yield file("pairs", shard, first[~once], *(x[~once] for x in sums))
+            yield from ended.add([before, after], [np.ones(len(after), np.uint32), count.astype(np.uint32)])
         yield from ended.passed_on()
 
+    def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files: list[pa.RecordBatch] = []
+        sums = _Sums(bits, lambda word: word)
+        for shard, names, values in _gathered(batches, 2, 2, files):
+            key, (before, after), (different, count) = _summed(_company_keys(*names), names, values)
+            told = (different > 1) | (after == END)  # no triple begins with an end, so its pairs are in no other table
+            yield file("company", shard, key[told], different[told], few=_few(different))
+            none, one = np.zeros(len(key), np.uint32), np.ones(len(key), np.uint32)
+            yield from sums.add([before], [none, none, different, different == 1, different == 2, one])
+            yield from sums.add([after], [count, one, none, none, none, none])
+        yield from sums.passed_on()
+        yield from files
+
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (word, company, count) in _gathered(batches, np.uint64, np.uint32, np.uint32):
-            order, new = _runs(word)
-            company, count = (_added(order, new, x.astype(np.int64)) for x in (company, count))
-            yield _file("words", shard, write_shard(folder, "words", word[order][new], count, company), company, company.sum())
+        for shard, (word,), values in _gathered(batches, 1, 6, []):
+            word, _, sums = _summed(word, [], values)
+            last, first = sums[0] > 0, sums[2] > 0
+            count, before = (x[last] for x in sums[:2])
+            yield file("words", shard, word[last], count, before, few=_few(before), tokens=int(count.sum()), pairs=int(before.sum()))
+            yield file("firsts", shard, word[first], *(x[first] for x in sums[2:]))
 
     def by_shard(rows: DataFrame) -> DataFrame:
         return rows.repartition("shard").sortWithinPartitions("shard")
 
-    counted = by_shard(docs.select(F.col(text).cast("string").alias("text")).mapInArrow(pairs, _PART)).mapInArrow(first_words, _PART)
-    counted = stored(counted, "language_model_parts")
+    body = docs.select(F.col(text).cast("string").alias("text"))
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")  # what a turn shuffled is not needed after it
+    try:
+        turns = []
+        for turn in range(1 << TURN_BITS):
+            counted = by_shard(body.mapInArrow(triples_of(turn), _PART)).mapInArrow(pairs, _PART)
+            turns.append(stored(by_shard(counted).mapInArrow(company, _PART), "language_model_parts"))
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    counted = reduce(DataFrame.unionByName, turns)
     last = by_shard(counted.where("file is null")).mapInArrow(words, _PART)
     files = [json.loads(row.file) for row in counted.where("file is not null").unionByName(last).select("file").collect()]
 
     def total(kind: str, what: str) -> int:
         return sum(f[what] for f in files if f["kind"] == kind)
 
-    def discounts(kind: str) -> Discounts:
-        return Discounts.fitted(*(sum(f["few"][k] for f in files if f["kind"] == kind) for k in range(4)))
+    def few(kind: str) -> list[int]:
+        return [sum(f["few"][k] for f in files if f["kind"] == kind) for k in range(4)]
 
-    of_words = discounts("words")
-    few = [sum(f["few"][k] for f in files if f["kind"] == "words") for k in range(2)]
-    taken = of_words.one * few[0] + of_words.two * few[1] + of_words.more * (total("words", "size") - sum(few))
+    of_words, (once, twice, *_) = Discounts.fitted(*few("words")), few("words")
+    taken = of_words.one * once + of_words.two * twice + of_words.more * (total("words", "size") - once - twice)
     return Model(
-        tuple((f["kind"], f["shard"], f["path"]) for f in files), bits, total("pairs", "total"), total("words", "size"),
-        total("pairs", "size"), discounts("pairs"), of_words, taken / max(total("pairs", "size"), 1),
+        tuple((f["kind"], f["shard"], f["path"]) for f in files if f["size"]), bits, total("words", "tokens"), total("words", "size"), total("words", "pairs"),
+        Discounts.fitted(*few("triples")), Discounts.fitted(*few("company")), of_words, taken / max(total("words", "pairs"), 1),
     )
 
 
 @cache
-def _tables(model: Model) -> tuple[HashArrays, HashArrays, HashArrays]:
-    return model.table("pairs", 1), model.table("firsts", 4), model.table("words", 2)
+def _tables(model: Model) -> dict[str, HashArrays]:
+    columns = {"triples": 1, "single_triples": 0, "pairs": 4, "single_pairs": 0, "company": 1, "firsts": 4, "words": 2}
+    return {kind: model.table(kind, n) for kind, n in columns.items()}
+
+
+def _find(keys: np.ndarray, table: HashArrays, singles: HashArrays | None = None, single: tuple[int, ...] = ()) -> np.ndarray:
+    """The table's values of each key, or ``single`` for those among the singles."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    found = table.find(ordered)
+    if singles:
+        found[:, singles.contains(ordered)] = np.array(single)[:, None]
+    out = np.empty_like(found)
+    out[:, order] = found
+    return out
+
+
+def _interpolated(count: np.ndarray, context: np.ndarray, off: Discounts, lower: np.ndarray) -> np.ndarray:
+    """Probabilities from counts in a context, given its sum and how many items it has seen once, twice and in all."""
+    seen, once, twice, different = context
+    left = off.one * once + off.two * twice + off.more * (different - once - twice)
+    return np.where(seen > 0, (count - off.of(count) + left * lower) / np.maximum(seen, 1), lower)
 
 
-def log_probabilities(model: Model, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 P(after | before) of each pair of tokens, and the count of ``after`` in training."""
-    pairs, firsts, words = _tables(model)
-    word, of_after = np.unique(after, return_inverse=True)
-    count, company = words.find(word)
-    lower = np.maximum(company - model.word_discounts.of(company), 0) / max(model.n_pairs, 1)
-    lower = (lower + (model.free if model.n_pairs else 1.0) / (model.n_words + 1))[of_after]
+def log_probabilities(model: Model, earlier: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 P(after | earlier, before) of each three tokens, and the count of ``after`` in training."""
+    tables = _tables(model)
+    count, company = _find(after, tables["words"])
+    one = np.maximum(company - model.word_discounts.of(company), 0) / max(model.n_pairs, 1)
+    one += (model.free if model.n_pairs else 1.0) / (model.n_words + 1)
 
-    first, of_before = np.unique(before, return_inverse=True)
-    seen, once, twice, different = firsts.find(first)
-    off = model.pair_discounts
-    left = once + off.two * twice + off.more * (different - once - twice)  # pairs seen once leave all they have
-    left = np.where(seen > 0, left / np.maximum(seen, 1), 1.0)[of_before]
+    pair = _pair_keys(earlier, before)
+    both = _find(np.append(pair, _pair_keys(before, after)), tables["pairs"], tables["single_pairs"], (1, 1, 0, 1))
+    context, known = both[:, : len(pair)], both[0, len(pair) :] > 0
+    company = np.maximum(_find(_company_keys(before, after), tables["company"])[0], known)
+    two = _interpolated(company, _find(before, tables["firsts"]), model.pair_discounts, one)
 
-    key, of_key = np.unique(_pair_keys(before, after, model.bits), return_inverse=True)
-    together = pairs.find(key)[0]
-    own = (together - off.of(together))[of_key] / np.maximum(seen, 1)[of_before]
-    return np.log10(own + left * lower), count[of_after]
+    together = _find(_triple_keys(pair, after, model.bits), tables["triples"], tables["single_triples"], (1,))[0]
+    return np.log10(_interpolated(together, context, model.triple_discounts, two)), count
 
 
 def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -288,7 +356,8 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text:
     def measure():
         def function(texts: Texts) -> dict[str, np.ndarray]:
             found, bounds = tokens(texts)
-            logs, count = log_probabilities(model, _before(found, bounds), found)
+            before = _before(found, bounds)
+            logs, count = log_probabilities(model, _before(before, bounds, BEFORE_BEGIN), before, found)
             base = np.log10((count + 0.1) / (model.n_tokens + 0.1 * (model.n_words + 1)))
             size = np.diff(bounds)
             score = np.add.reduceat(logs, bounds[:-1])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import mmap
+
 import numpy as np
 from pyarrow import fs
 
@@ -25,6 +27,9 @@ def map_bytes(uri: str) -> np.ndarray:
     """The file's bytes: memory-mapped from a mounted folder, read from other stores."""
     store, path = fs.FileSystem.from_uri(uri)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, np.uint8, "r") if store.get_file_info(path).size else np.zeros(0, np.uint8)
+        if not store.get_file_info(path).size:
+            return np.zeros(0, np.uint8)
+        with open(path, "rb") as file:  # a mapping keeps no file open, so tables can have thousands
+            return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), np.uint8)
     with store.open_input_file(path) as file:
         return np.frombuffer(file.read(), np.uint8)

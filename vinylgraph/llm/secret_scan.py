@@ -1,11 +1,11 @@
 """Find secrets in texts, and tell live-looking ones from copied examples.
 
 Three patterns find what looks like a secret by its form: values assigned to
-names such as ``password``, access key ids and long hexadecimal strings. Other
-long mixed strings only look like one when a single owner has them: an example
-from a manual turns up in many places, a live credential in one. So the hashes
-of all candidate strings are counted over the whole corpus by the repositories
-and owners that hold them.
+names such as ``password``, access key ids and long hexadecimal strings. An
+example from a manual turns up in many places, a live credential in one. So the
+hashes of all these values are counted over the whole corpus by the repositories
+and owners that hold them. Other long mixed strings are counted with them; they
+only look like a secret when a single owner has them.
 
 Everything here is SQL expressions; a pattern's places come from the lengths
 of the matches and of what lies between them.
@@ -48,8 +48,8 @@ def _found(text: Column, kind: str, order: int, pattern: str, group: int, least:
     return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda x: x["out"])).otherwise(start["out"])
 
 
-def _joined(spans: Column) -> Column:
-    return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+def _joined(spans: Column, *more: str) -> Column:
+    return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", *(x[name] for name in ("kind", "start", "end", *more)))), ",")
 
 
 def scan_secrets(docs: DataFrame, id_column: str, text: str, owner: Column, repository: Column) -> DataFrame:
@@ -62,6 +62,11 @@ def scan_secrets(docs: DataFrame, id_column: str, text: str, owner: Column, repo
     alone has, and those seen with several owners. Candidates that overlap a
     secret of the three kinds are not reported again.
 
+    ``n_live`` and ``n_copied`` tell the same of the secrets of the three kinds:
+    how many have a value that one owner alone has, and how many one that
+    several have. ``holders`` lists ``kind:start:end:owners:repositories`` for
+    all of them and all candidates.
+
     NULL and empty texts hold nothing; a NULL owner or repository counts as
     one of its own. Rows with equal ids are reported each. Strings are
     compared by a 64-bit hash; only hashes and places are shuffled.
@@ -75,27 +80,35 @@ def scan_secrets(docs: DataFrame, id_column: str, text: str, owner: Column, repo
     )
     base = F.concat(*SECRETS)
     apart = lambda x: ~F.exists(F.col("base"), lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+    hashed = lambda x: x.dropFields("value").withField("hash", F.xxhash64(x["value"]))
     rows = rows.withColumn("base", base).select(
         "id", "owner", "repository", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in SECRETS),
-        F.transform("base", lambda x: x.dropFields("value")).alias("base"),
-        F.transform(F.filter("candidate", apart), lambda x: x.dropFields("value").withField("hash", F.xxhash64(x["value"]))).alias("candidate"),
+        F.transform(F.concat("base", F.filter("candidate", apart)), hashed).alias("found"),
     )
     from vinylgraph.runtime import materialize
 
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
-    single = rows.select("row", "owner", "repository", F.explode("candidate").alias("x"))
+    single = rows.select("row", "owner", "repository", F.explode("found").alias("x"))
     owners = single.groupBy("x.hash", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("hash").agg(
         F.count_distinct("owner").alias("owners"), F.count("one").alias("repositories")
     )
-    judged = single.select("row", "x", F.col("x.hash").alias("hash")).join(owners, "hash").groupBy("row").agg(
-        F.collect_list(F.when(F.col("owners") == 1, F.col("x").dropFields("hash"))).alias("owned"),
-        F.count_if(F.col("owners") > 1).alias("n_shared"),
-    )
-    none = F.array().cast(rows.schema["base"].dataType)
-    owned = F.coalesce("owned", none)
+    held = F.col("x").dropFields("hash").withField("owners", F.col("owners")).withField("repositories", F.col("repositories"))
+    judged = single.select("row", "x", F.col("x.hash").alias("hash")).join(owners, "hash").groupBy("row").agg(F.collect_list(held).alias("held"))
+
+    def those(extra: bool, alone: bool) -> Column:
+        return F.filter("held", lambda x: ((x["kind"] == "owned") == extra) & ((x["owners"] == 1) == alone))
+
+    def number(spans: Column) -> Column:
+        return F.when(F.col("held").isNull(), 0).otherwise(F.size(spans)).cast("long")
+
+    listed = F.filter("found", lambda x: x["kind"] != "owned")
+    place = lambda x: x.dropFields("owners", "repositories")
+    owned = F.coalesce(F.transform(those(True, True), place), F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>"))
     return rows.join(judged, "row", "left").select(
-        F.col("id").alias(id_column), *(f"n_{kind}" for kind in SECRETS), F.sha2(_joined(F.col("base")), 256).alias("base_sha256"),
-        _joined(F.concat("base", owned)).alias("spans"), F.size(owned).cast("long").alias("n_owned"),
-        F.coalesce("n_shared", F.lit(0)).cast("long").alias("n_shared"),
+        F.col("id").alias(id_column), *(f"n_{kind}" for kind in SECRETS), F.sha2(_joined(listed), 256).alias("base_sha256"),
+        _joined(F.concat(F.transform(listed, lambda x: x.dropFields("hash")), owned)).alias("spans"),
+        number(those(True, True)).alias("n_owned"), number(those(True, False)).alias("n_shared"),
+        number(those(False, True)).alias("n_live"), number(those(False, False)).alias("n_copied"),
+        F.coalesce(_joined(F.col("held"), "owners", "repositories"), F.lit("")).alias("holders"),
     )

@@ -25,7 +25,7 @@ SECRETS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 #: Long strings of mixed letters and digits, secrets only where one owner alone has them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}"
 
 
 def _found(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:

@@ -9,8 +9,9 @@ A support vector machine learns on words. The Nyström method maps a word to its
 kernel values with some landmark words, and as those values are themselves
 sums over subsequences, the trained machine comes down to one weight for each
 subsequence. A word's score is then a sum over the weights of its own, and long
-corpora are scored at the speed of reading them. A sentence is as toxic as its
-worst word, a text as its worst sentence.
+corpora are scored at the speed of reading them. Letters with spaces or signs
+between them are also read as one word. A sentence is as toxic as its worst
+word, a text as its worst sentence.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from vinylgraph.llm.batches import measure_texts
 from vinylgraph.llm.text_arrays import Texts, find_words, lower_ascii, mixed, prefix_hashes, span_hashes, text_chunks
 
 #: Distances of the second and third letter from the first.
-GAPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
+GAPS = tuple((a, b) for b in range(2, 7) for a in range(1, b))
 #: Factor for each letter of the span that a subsequence takes up.
 DECAY = 0.6
+#: Most bytes of a piece of a word that is spelled out, and of such pieces read together. Of a longer word, a part is scored.
+PIECE, SPELLED = 2, 12
 #: Subsequences are told apart by so many hash values.
 SLOTS = 1 << 18
 #: Most labelled texts to learn from, taken in the order of a hash of their id, and
@@ -38,6 +41,7 @@ LANDMARKS = 400
 ROUNDS = 4
 _WEIGHTS = np.array([DECAY ** (b + 1) for _, b in GAPS], np.float32)
 _LETTERS = mixed(np.arange(3 * 256, dtype=np.uint64)).reshape(3, 256)
+_IS_LETTER = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
 _START = mixed(np.array([999], np.uint64))[0]
 
 
@@ -47,8 +51,6 @@ def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     The first letter of a word also counts with a mark before it, as word
     beginnings tell more than middles.
     """
-    first = np.zeros(len(data), bool)
-    first[starts] = True
     word = np.repeat(np.arange(len(starts), dtype=np.int32), ends - starts)
     at = np.arange(len(word)) + np.repeat(starts - np.append(0, np.cumsum(ends - starts)[:-1]), ends - starts)
     left = ends[word] - at
@@ -56,13 +58,32 @@ def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     for kind, (a, b) in enumerate(GAPS):
         i = at[left > b]
         value = _LETTERS[0][data[i]] + _LETTERS[1][data[i + a]] + _LETTERS[2][data[i + b]]
-        value[first[i]] += _START
+        value[i == starts[word[left > b]]] += _START
         slots.append((value >> np.uint64(7) & np.uint64(SLOTS - 1)).astype(np.int32))
         kinds.append(np.full(len(i), kind, np.int8))
         words.append(word[left > b])
     return np.concatenate(slots), np.concatenate(kinds), np.concatenate(words)
 
 
+def _spelled_out(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' letters without separators; start, end and text of all neighbouring short pieces read as one word."""
+    at = np.flatnonzero(_IS_LETTER[data])
+    new = np.diff(at, prepend=-2) > 1
+    firsts = np.searchsorted(at, bounds[:-1])
+    new[firsts[firsts < len(at)]] = True
+    starts = np.flatnonzero(new)
+    ends = np.append(starts, len(at))[1:]
+    text = np.searchsorted(bounds, at[starts], "right") - 1
+    long = np.append(0, np.cumsum(ends - starts > PIECE))
+    found = [(starts[:0], ends[:0], text[:0])]
+    for k in range(1, SPELLED):
+        near = np.flatnonzero((long[k + 1 :] == long[: -k - 1]) & (ends[k:] - starts[:-k] <= SPELLED) & (text[k:] == text[:-k]))
+        found.append((starts[near], ends[near + k], text[near]))
+        if not len(near):
+            break
+    return data[at], *(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def _norms(lengths: np.ndarray) -> np.ndarray:
     """Size of a word of each length in the kernel's space, if no subsequence repeats."""
     squares = sum(np.maximum(lengths - b, 0) * w * w for (_, b), w in zip(GAPS, _WEIGHTS, strict=True))
@@ -79,19 +100,17 @@ class ToxicityModel:
 
     def worst_words(self, texts: Texts) -> np.ndarray:
         """Largest word score of each text; -1 for texts without words of three letters."""
-        data = lower_ascii(texts.data)
-        words = find_words(texts)
-        sums = np.zeros(len(words.starts))
+        data, words = lower_ascii(texts.data), find_words(texts)
         worst = np.full(len(texts), -1.0)
-        if not len(sums):
-            return worst
-        size = words.ends - words.starts
-        slots, kinds, of = _subsequences(data, words.starts, words.ends)
-        sums = np.bincount(of, self.weights[slots] * _WEIGHTS[kinds], len(size)) / _norms(size)
-        sums[size < 3] = -1.0
-        full = np.flatnonzero(np.diff(words.bounds))
-        worst[full] = np.maximum.reduceat(sums, words.bounds[full])
-        return np.maximum(worst, -1.0)
+        of_words = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        for letters, starts, ends, text in ((data, words.starts, words.ends, of_words), _spelled_out(data, texts.bounds)):
+            long = ends - starts >= 3
+            starts, ends = starts[long], ends[long]
+            if len(starts):
+                slots, kinds, of = _subsequences(letters, starts, ends)
+                sums = np.bincount(of, self.weights[slots] * _WEIGHTS[kinds], len(starts)) / _norms(ends - starts)
+                np.maximum.at(worst, text[long], sums)
+        return worst
 
     def scores(self, texts: Texts) -> np.ndarray:
         """Probability that each text is toxic."""
@@ -149,17 +168,22 @@ def train_toxicity(texts: list[str | None], labels: list[int]) -> ToxicityModel:
     if not len(hashes):
         return none
     names, word = np.unique(hashes, return_inverse=True)
-    strings = [seen[h][:64] for h in names.tolist()]
+    strings = [seen[h] for h in names.tolist()]
     toxic = labels[of.astype(np.int64)]
     bad, good = np.bincount(word[toxic], minlength=len(names)), np.bincount(word[~toxic], minlength=len(names))
     random = np.random.default_rng(1)
     harmless = np.flatnonzero(good)
     often = harmless[np.argsort(-good[harmless], kind="stable")[:1500]]
     harmless = np.union1d(often, random.choice(harmless, min(len(harmless), 6000), replace=False))
-    slots, values, owner = _features(strings)
-    order = np.argsort(owner, kind="stable")
-    slots, values = slots[order], values[order]
-    bounds = np.searchsorted(owner[order], np.arange(len(names) + 1))
+    parts, sizes = [], []
+    for k in range(0, len(strings), 4096):  # sorted in parts, which takes less memory
+        slots, values, owner = _features(strings[k : k + 4096])
+        order = np.argsort(owner, kind="stable")
+        parts.append((slots[order], values[order]))
+        sizes.append(np.bincount(owner, minlength=len(strings[k : k + 4096])))
+    slots, values = (np.concatenate(x) for x in zip(*parts, strict=True))
+    del parts
+    bounds = np.append(0, np.cumsum(np.concatenate(sizes)))
 
     def kernel_with(vectors: np.ndarray, place: np.ndarray, rows: np.ndarray) -> np.ndarray:
         out = np.zeros((len(rows), vectors.shape[1]), np.float32)
@@ -192,7 +216,7 @@ def train_toxicity(texts: list[str | None], labels: list[int]) -> ToxicityModel:
         w = _machine(x, y, cost)
         weight = np.zeros(SLOTS, np.float32)
         weight[used] = vectors[:-1] @ (root @ w[:-1])
-        score = np.bincount(np.repeat(np.arange(len(names)), np.diff(bounds)), weight[slots] * values, len(names)) + 0.3 * w[-1]
+        score = np.add.reduceat(weight[slots] * values, bounds[:-1], dtype=np.float64) + 0.3 * w[-1]
         wrong = np.setdiff1d(np.flatnonzero(good)[np.argsort(-score[good > 0])[:1500]], harmless)
         harmless = np.union1d(harmless, wrong)
         best = np.lexsort((-score[tox_words], tox_docs))

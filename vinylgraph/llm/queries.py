@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinylgraph.llm.decontamination import find_contaminated
+from vinylgraph.llm.exact_duplicates import exact_duplicates
 from vinylgraph.llm.folds import remainder
 from vinylgraph.llm.language_model import score_texts, train_model
 from vinylgraph.llm.mixing import mix_sources
 from vinylgraph.llm.near_duplicates import near_duplicates
 from vinylgraph.llm.quality import quality_report
-
 from vinylgraph.llm.repeats import remove_repeats
 from vinylgraph.llm.secret_scan import scan_secrets
 from vinylgraph.llm.token_counts import count_tokens
@@ -102,3 +102,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     return remove_repeats(read_table(spark, folder, "documents"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays of all with an equal text."""
+    return exact_duplicates(read_table(spark, folder, "documents"))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinylgraph.operators.graph import EDGE_COLUMNS, NODE_COLUMNS, GraphEdges
+from vinylgraph.sources.plain_files import write_plain_files
 from vinylgraph.sources.sinks import tsv_line, write_flat_tsv, write_with_header
+from vinylgraph.sources.text_files import read_numbered_lines
 
 # Default name of the property holding the catalogue's own id of artists
 # and tracklists in the bundle headers.
@@ -98,6 +100,21 @@ def write_bundle(
         write_with_header(spark, bodies[name], headers[name], f"{root}/{name}", single_file=single_files)
 
 
+#: Plain files of the whole catalogue's bundle, by the kind of header and lines in each.
+PLAIN_FILES = {"artists": "artist_nodes.tsv", "tracklists": "tracklist_nodes.tsv", "tracks": "track_nodes.tsv", "edges": "relationships.tsv"}
+
+
+def write_plain_bundle(spark: SparkSession, bodies: dict[str, DataFrame], folder: str, id_property: str) -> DataFrame:
+    """Write the bundle as four plain files into ``folder``, replacing those of an earlier run.
+
+    Returns the lines of the written files: ``file``, ``line`` and ``header`` (whether it is the file's first line).
+    """
+    headers = bundle_headers(id_property)
+    write_plain_files(spark, folder, {name: (headers[kind], bodies[kind]) for kind, name in PLAIN_FILES.items()})
+    written = read_numbered_lines(spark, [f"{folder.rstrip('/')}/{name}" for name in PLAIN_FILES.values()])
+    return written.select(F.col("source_file").alias("file"), "line", (F.col("line_no") == 0).alias("header"))
+
+
 def write_edges_per_kind(spark: SparkSession, edges: GraphEdges, root: str) -> None:
     """Optional bundle layout with one edge file per kind, each with a header."""
     header = bundle_headers()["edges"]

@@ -24,6 +24,7 @@ from vinylgraph.plans.export import (
     node_lines,
     write_bundle,
     write_graph_folders,
+    write_plain_bundle,
 )
 from vinylgraph.plans.inputs import CatalogTables
 from vinylgraph.plans.subgraph import Subgraph, build_subgraph
@@ -287,28 +288,18 @@ def favorite_artist_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 class CatalogGraph:
-    """Nodes and edges of the whole catalogue from the previous files."""
+    """Nodes and edges of the whole catalogue from the previous files.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``names``, nodes also have ``name``, ``normalized`` and the other columns that exports write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, names: bool = False):
         t = CatalogTables(spark, root)
-        artists = t.artists().select("artist_id").distinct().withColumn("name", F.lit(None).cast("string"))
-        releases = t.latest_releases()
-        tracks = t.unique_tracks
-        self.artist_nodes, self.tracklist_nodes, self.track_nodes = (
-            materialize(df)
-            for df in assign_ids(
-                [
-                    (graph.ARTIST, artists.select(F.col("artist_id").alias("source_id"))),
-                    (graph.TRACKLIST, releases.select(F.col("release_id").alias("source_id"), "artist_ids")),
-                    (
-                        graph.TRACK,
-                        tracks.select(
-                            F.col("track_id").alias("source_id"), "release_ids", "artist_ids", "remixer_ids"
-                        ),
-                    ),
-                ]
-            )
-        )
+        rows = [graph.artist_node_rows(t.latest_artists()), graph.tracklist_node_rows(t.latest_releases()), graph.track_node_rows(t.unique_tracks)]
+        if not names:
+            rows = [table.drop("name", "normalized") for table in rows]
+        labelled = list(zip((graph.ARTIST, graph.TRACKLIST, graph.TRACK), rows, strict=True))
+        self.artist_nodes, self.tracklist_nodes, self.track_nodes = (materialize(table) for table in assign_ids(labelled))
         self.edges = graph.build_edges(self.artist_nodes, self.tracklist_nodes, self.track_nodes)
 
     def nodes(self) -> DataFrame:
@@ -336,6 +327,18 @@ def catalog_graph_edges(spark: SparkSession, root: str) -> DataFrame:
     return edges
 
 
+def export_catalog_bundle(
+    spark: SparkSession, root: str, out_dir: str | None = None, id_property: str = "external_id"
+) -> DataFrame:
+    """Write the whole catalogue's graph as four plain import files into ``out_dir``.
+
+    Without a folder of the caller's, they go to a fresh one in the shared work folder. Returns the lines written.
+    """
+    g = CatalogGraph(spark, root, names=True)
+    bodies = bundle_bodies(g.artist_nodes, g.tracklist_nodes, g.track_nodes, g.edges.all())
+    return write_plain_bundle(spark, bodies, out_dir or new_output_dir(spark, "catalog_bundle"), id_property)
+
+
 def catalog_co_credits(spark: SparkSession, root: str) -> DataFrame:
     """Co-credited artist pairs over the whole catalogue graph."""
     g = CatalogGraph(spark, root)

@@ -14,15 +14,16 @@ from vinylgraph.functions.text import display_name as display_name_expr
 from vinylgraph.functions.text import lookup_key as lookup_key_expr
 from vinylgraph.operators import resolve, snapshots
 from vinylgraph.operators.dedup import dedup_tracks
+from vinylgraph.operators.graph_delta import graph_delta, keyed_edges, keyed_nodes
 from vinylgraph.operators.numbering import number_rows
 from vinylgraph.plans.commits import commit_table
 from vinylgraph.plans.export import bundle_bodies, bundle_lines, write_bundle, DEFAULT_ID_PROPERTY
 from vinylgraph.plans.inputs import CatalogTables
-from vinylgraph.plans.subgraph import build_subgraph
+from vinylgraph.plans.subgraph import Subgraph, build_subgraph
 from vinylgraph.runtime import materialize, new_output_dir
 from vinylgraph.sources import xml_dump
 from vinylgraph.sources.sinks import tsv_line, write_lines, write_report_tsv
-from vinylgraph.plans.previous_files import VARIOUS_ID, VARIOUS_NAME
+from vinylgraph.plans.previous_files import VARIOUS_ID, VARIOUS_NAME, favorite_subgraph_of_files
 
 
 class ParsedDumps:
@@ -419,10 +420,8 @@ def dedup_dump_tracks(spark: SparkSession, root: str) -> DataFrame:
     return read_committed(spark, out, "tracks")
 
 
-def dump_to_graph_bundle(
-    spark: SparkSession, root: str, id_property: str = DEFAULT_ID_PROPERTY
-) -> DataFrame:
-    """From the dumps and the name list straight to the import bundle."""
+def dump_subgraph(spark: SparkSession, root: str) -> Subgraph:
+    """The favourite subgraph of the current dumps."""
     p = ParsedDumps(spark, root)
     artists = p.artists().select("artist_id", display_name_expr(F.col("name")).alias("name")).distinct()
     releases = p.latest_releases().where(F.size("artist_ids") > 0).select(
@@ -430,12 +429,28 @@ def dump_to_graph_bundle(
     )
     tracks = materialize(dedup_tracks(dump_tracks_numbered(p)))
     names = CatalogTables(spark, root).names()
-    sub = build_subgraph(artists, releases, tracks, names)
+    return build_subgraph(artists, releases, tracks, names)
+
+
+def dump_to_graph_bundle(
+    spark: SparkSession, root: str, id_property: str = DEFAULT_ID_PROPERTY
+) -> DataFrame:
+    """From the dumps and the name list straight to the import bundle."""
+    sub = dump_subgraph(spark, root)
     bodies = bundle_bodies(sub.artist_nodes, sub.tracklist_nodes, sub.track_nodes, sub.edges.all())
     write_bundle(spark, bodies, new_output_dir(spark, "dump_to_graph_bundle"), id_property)
     return bundle_lines(spark, bodies, id_property)
 
 
+def favorite_graph_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of the favourite subgraph from the previous extraction to the current dumps."""
+    keyed = []
+    for sub in (favorite_subgraph_of_files(spark, root), dump_subgraph(spark, root)):
+        nodes = materialize(keyed_nodes(sub.artist_nodes, sub.tracklist_nodes, sub.track_nodes))
+        keyed += [nodes, keyed_edges(sub.edges.all(), nodes)]
+    return graph_delta(*keyed)
+
+
 # Learned name resolution ---------------------------------------------------------
 
 

@@ -158,7 +158,8 @@ def read_dedup_tracks_tsv(spark: SparkSession, root: str) -> DataFrame:
 # Selection and the favourite subgraph --------------------------------------
 
 
-def _subgraph(spark: SparkSession, root: str) -> Subgraph:
+def favorite_subgraph_of_files(spark: SparkSession, root: str) -> Subgraph:
+    """The favourite subgraph of the previous extraction."""
     t = CatalogTables(spark, root)
     return build_subgraph(t.artists().distinct(), t.releases().distinct(), t.unique_tracks, t.names())
 
@@ -199,27 +200,27 @@ def oldest_release_per_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artist_release_edges(spark: SparkSession, root: str) -> DataFrame:
-    return _subgraph(spark, root).edges.artist_release
+    return favorite_subgraph_of_files(spark, root).edges.artist_release
 
 
 def release_track_edges(spark: SparkSession, root: str) -> DataFrame:
-    return _subgraph(spark, root).edges.release_track
+    return favorite_subgraph_of_files(spark, root).edges.release_track
 
 
 def artist_track_edges(spark: SparkSession, root: str) -> DataFrame:
-    return _subgraph(spark, root).edges.artist_track
+    return favorite_subgraph_of_files(spark, root).edges.artist_track
 
 
 def remixer_track_edges(spark: SparkSession, root: str) -> DataFrame:
-    return _subgraph(spark, root).edges.remixer_track
+    return favorite_subgraph_of_files(spark, root).edges.remixer_track
 
 
 def all_edges(spark: SparkSession, root: str) -> DataFrame:
-    return _subgraph(spark, root).edges.all()
+    return favorite_subgraph_of_files(spark, root).edges.all()
 
 
 def artist_co_credits(spark: SparkSession, root: str) -> DataFrame:
-    sub = _subgraph(spark, root)
+    sub = favorite_subgraph_of_files(spark, root)
     return graph.co_credits(sub.edges.from_artists(), sub.artist_nodes)
 
 
@@ -229,7 +230,7 @@ def collaborator_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def favorite_subgraph(spark: SparkSession, root: str) -> DataFrame:
     """Build the subgraph, write node and edge folders, return the nodes."""
-    sub = _subgraph(spark, root)
+    sub = favorite_subgraph_of_files(spark, root)
     out_dir = new_output_dir(spark, "favorite_subgraph")
     write_graph_folders(sub.artist_nodes, sub.tracklist_nodes, sub.track_nodes, sub.edges, out_dir)
     return sub.nodes()
@@ -239,7 +240,7 @@ def export_graph_bundle(
     spark: SparkSession, root: str, id_property: str = DEFAULT_ID_PROPERTY
 ) -> DataFrame:
     """Write the favourite subgraph as an import bundle; return its lines."""
-    sub = _subgraph(spark, root)
+    sub = favorite_subgraph_of_files(spark, root)
     return _write_subgraph_bundle(spark, sub, "export_graph_bundle", id_property)
 
 

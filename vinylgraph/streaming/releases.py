@@ -15,6 +15,7 @@ order and in batches of any size.
   lowest-id release among the latest versions.
 * ``start_arrivals_per_hour`` counts records per hour of arrival, however
   late they land. It adds up the counts of its batches and keeps no state.
+* ``start_favorite_releases`` reports the favourite artists on new releases.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; pass
 ``trigger={"availableNow": True}`` to process what has landed and stop.
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vinylgraph.functions.credits import all_credits
 from vinylgraph.functions.ids import parse_int
 from vinylgraph.operators.dedup import oldest_release_per_master
 from vinylgraph.operators.snapshots import arrival_order, latest_release_versions
@@ -34,9 +36,6 @@ from vinylgraph.streaming.keyed_log import DELETED, KeyedLog
 
 RELEASE_DUMP_SCHEMA = "pos bigint, source_file string, record string, fetched_at timestamp"
 
-# Records that may land this long after the newest record seen so far and
-# still be counted in their hour; older state is dropped.
-
 # Batches between two compactions of a keyed table.
 DEFAULT_COMPACT_EVERY = 20
 
@@ -334,6 +333,44 @@ def arrivals_per_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# New releases of favourite artists ------------------------------------------------
+
+
+def credited_artists(records: DataFrame) -> DataFrame:
+    """``release_id, artist_id`` for every performer and remixer of a release's tracks; bad records have none."""
+    tracks = xml_dump.tracks_from_parsed(xml_dump.parse_records(records, "release"))
+    return tracks.select("release_id", F.explode(all_credits(F.col("artist_ids"), F.col("remixer_ids"))).alias("artist_id"))
+
+
+def start_favorite_releases(
+    spark: SparkSession,
+    landing: str,
+    favourites: DataFrame,
+    known_releases: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Report each new release on which a favourite artist performs or remixes, once for each such artist.
+
+    ``favourites`` (artist_id) and ``known_releases`` (release_id) stand still. The pairs reported so far are Spark's own
+    keyed state. There is no watermark, so none is ever forgotten, and a record that lands late or without an arrival
+    time counts like any other. The state holds pairs of favourites only. State and file sink follow one checkpoint:
+    a restart neither loses nor repeats a pair.
+    """
+    found = credited_artists(read_release_stream(spark, landing, max_files_per_trigger))
+    found = found.join(favourites.select("artist_id").distinct(), "artist_id", "left_semi")
+    new = found.join(known_releases.select("release_id").distinct(), "release_id", "left_anti")
+    pairs = new.dropDuplicates(["release_id", "artist_id"])
+    return _writer(pairs, checkpoint, trigger).format("parquet").outputMode("append").start(out)
+
+
+def favorite_releases(spark: SparkSession, out: str) -> DataFrame:
+    """The pairs reported so far: release_id, artist_id."""
+    return spark.read.schema("release_id bigint, artist_id bigint").parquet(out)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for queries started with an availableNow trigger; re-raise failures."""
     for q in queries:

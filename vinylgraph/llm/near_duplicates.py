@@ -10,7 +10,10 @@ the start. A text joins only the lists of its rarest values: so many that a
 similar text must be in one of them. And links are sought in three steps:
 each list's members are compared with one of them; then texts of different
 groups are linked by their nearest candidates, until this joins no more
-groups; only then are all candidates between the groups left compared.
+groups; only then are all members of different groups compared. That may be
+many texts just below the threshold, so their pairs never leave the task that
+compares them: it has the full sets and passes on only links that join groups.
+A long list is dealt out to several tasks in blocks, each compared with each.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ WORDS = 5
 SKETCH, LISTED = 128, 64
 #: Standard deviations that an estimate may lie below the true similarity.
 SAFETY = 4.3
+#: Members of a list in a block.
+MEMBERS = 8192
 #: Numbers in a block of a matrix.
 BLOCK = 4 << 20
 
@@ -147,17 +152,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     links = stored(_verified(first.where(_alike(similarity) & _likely(similarity)).select("a.id", F.col("b.id").alias("b")).toDF("a", "b"), in_lists, similarity), "links")
 
     groups = smallest_reachable(links)
-    nearest = True
     while True:
-        candidates = _across_groups(lists, about, groups, similarity, nearest)
-        more = stored(_verified(candidates, in_lists, similarity), "links")
-        joined = not more.isEmpty()
-        if joined:
-            links = links.unionByName(more)
-            groups = smallest_reachable(links)
-        if not nearest:
+        more = stored(_verified(_nearest(lists, about, groups, similarity), in_lists, similarity), "links")
+        if more.isEmpty():
             break
-        nearest = joined
+        links = links.unionByName(more)
+        groups = smallest_reachable(links)
+    more = stored(_joining_links(lists, about, groups, in_lists, similarity), "links")
+    if not more.isEmpty():
+        groups = smallest_reachable(links.unionByName(more))
 
     component = classes.select("key", "key2", F.col("id").alias("node")).join(groups, "node", "left").select(
         "key", "key2", F.coalesce("component", "node").alias("component")
@@ -183,43 +186,98 @@ def _inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
     ).select("value", "id")
 
 
-def _across_groups(lists: DataFrame, about: DataFrame, groups: DataFrame, similarity: float, nearest: bool) -> DataFrame:
-    """Likely pairs of texts that share a list and are not linked yet.
+def _open_lists(lists: DataFrame, about: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of lists that several groups share, by list and ``part``: a pair of blocks, one in all but long lists.
 
-    With ``nearest``, only the best candidate of each text in each list.
+    ``lists`` of a member are all of these lists that it is in.
     """
     placed = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value")
-    placed = stored(placed.join(open_lists, "value", "left_semi"), "open_lists")
-    members = placed.groupBy("id").agg(F.first("component").alias("component"), F.collect_set("value").alias("lists")).join(about, "id")
-    members = members.select(F.explode("lists").alias("value"), "id", "component", "size", F.array_sort("lists").alias("lists"), "sketch")
+    open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    blocks = F.ceil(F.col("members") / MEMBERS)
+    placed = stored(placed.join(open_lists.where("low < high").select("value", blocks.alias("blocks")), "value"), "open_lists")
+    members = placed.groupBy("id").agg(F.first("component").alias("component"), F.array_sort(F.collect_set(F.struct("value", "blocks"))).alias("own"))
+    members = members.join(about, "id").select("id", "component", "size", F.col("own.value").alias("lists"), "sketch", F.explode("own").alias("own"))
+    block, other = F.pmod(F.xxhash64("id"), "own.blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("own.blocks") - 1))
+    members = members.withColumn("block", block).withColumn("other", other)
+    part = F.least("block", "other") * F.col("own.blocks") + F.greatest("block", "other")
+    members = members.select(F.col("own.value").alias("value"), part.alias("part"), "id", "component", "size", "lists", "sketch")
+    return members.repartition("value", "part").sortWithinPartitions("value", "part", "id")
+
+
+def _nearest(lists: DataFrame, about: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """For each text the best candidate from another group in each list, as likely pairs ``a, b``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for value, rows in _lists(batches):
-            for a, b in _alike_members(value, rows, similarity, nearest):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        for rows in _lists(batches):
+            for a, b in _alike_members(rows, similarity, nearest=True):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    pairs = members.repartition("value").sortWithinPartitions("value", "id").mapInArrow(compare, "a long, b long").distinct()
+    pairs = _open_lists(lists, about, groups).mapInArrow(compare, "a long, b long").distinct()
     pairs = pairs.join(about.alias("a"), F.col("a") == F.col("a.id")).join(about.alias("b"), F.col("b") == F.col("b.id"))
     return pairs.where(_likely(similarity)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
-def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """The rows of each inverted list, which follow each other."""
-    open_value, parts = None, []
+def _joining_links(lists: DataFrame, about: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join all groups between whose members there is a link.
+
+    Members with a candidate in another group are found by their sketches, and compared again on all their shingles.
+    A list passes on fewer rows than it has members, however many pairs are alike.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _lists(batches):
+            found = [ids for pair in _alike_members(rows, similarity, nearest=False) for ids in pair]
+            if found:
+                yield from rows.select(["value", "part", "id", "component"]).filter(np.isin(rows["id"], np.concatenate(found))).to_batches()
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _lists(batches):
+            a, b = _linked_groups(rows, similarity)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    found = stored(_open_lists(lists, about, groups).mapInArrow(find, "value long, part long, id long, component long"), "alike_members")
+    found = found.join(sets, "id").select("value", "part", "id", "component", "shingles")
+    return found.repartition("value", "part").sortWithinPartitions("value", "part", "id").mapInArrow(link, "a long, b long")
+
+
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each part of an inverted list, which follow each other."""
+    last, parts = None, []
     for batch in batches:
-        values = batch.column(0).to_numpy()
-        edges = np.flatnonzero(np.diff(values)) + 1
-        for first, end in zip([0, *edges], [*edges, len(values)], strict=True):
+        keys = np.column_stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+        edges = np.flatnonzero(np.any(np.diff(keys, axis=0), axis=1)) + 1
+        for first, end in zip([0, *edges], [*edges, len(keys)], strict=True):
             if first == end:
                 continue
-            if parts and values[first] != open_value:
-                yield open_value, pa.Table.from_batches(parts)
+            if parts and tuple(keys[first]) != last:
+                yield pa.Table.from_batches(parts)
                 parts = []
-            open_value = values[first]
+            last = tuple(keys[first])
             parts.append(batch.slice(first, end - first))
     if parts:
-        yield open_value, pa.Table.from_batches(parts)
+        yield pa.Table.from_batches(parts)
+
+
+def _linked_groups(rows: pa.Table, similarity: float) -> tuple[list[int], list[int]]:
+    """Links between members of different groups, none where earlier ones have already joined both."""
+    ids, shingles = rows["id"].to_numpy(), _owned(rows["shingles"])
+    size = np.bincount(shingles[0], minlength=len(ids))
+    group = np.unique(rows["component"], return_inverse=True)[1]
+    a, b = [], []
+    height = max(64, BLOCK // len(ids))
+    for top in range(0, len(ids), height):
+        part = np.arange(top, min(top + height, len(ids)))
+        shared = _in_common(*shingles, len(ids), part).astype(np.int64)
+        similar = 100 * shared >= round(100 * similarity) * (size[part, None] + size[None] - shared)
+        for row, own in zip(similar, part, strict=True):
+            row &= group != group[own]
+            while row.any():
+                other = int(row.argmax())
+                a.append(min(ids[own], ids[other]))
+                b.append(max(ids[own], ids[other]))
+                group[group == group[other]] = group[own]
+                row &= group != group[own]
+    return a, b
 
 
 def _owned(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -247,12 +305,14 @@ def _in_common(owner: np.ndarray, values: np.ndarray, members: int, part: np.nda
     return shared
 
 
-def _alike_members(value: int, rows: pa.Table, similarity: float, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _alike_members(rows: pa.Table, similarity: float, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a list's members from different groups whose sketches share enough.
 
     The members outside the list's largest group are compared with all. A
-    pair is reported by the first list that it has in common only.
+    pair is reported by the first list that it has in common only; with
+    ``nearest``, only the best candidate of each member.
     """
+    value = rows["value"][0].as_py()
     ids, component, size = (rows.column(k).to_numpy() for k in ("id", "component", "size"))
     _, group, members = np.unique(component, return_inverse=True, return_counts=True)
     outside = group != members.argmax()
@@ -275,8 +335,7 @@ def _alike_members(value: int, rows: pa.Table, similarity: float, nearest: bool)
             second = np.where(enough, shared / np.minimum(total, 2 * SKETCH), -1)[first].argmax(axis=1)
         else:
             first, second = np.nonzero(enough & (~outside[None] | (part[:, None] < np.arange(len(ids))[None])))
-        a, b = ids[part[first]], ids[second]
-        yield np.minimum(a, b), np.maximum(a, b)
+        yield ids[part[first]], ids[second]
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

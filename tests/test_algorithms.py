@@ -9,6 +9,7 @@ import random
 from sorted_rows import rows
 
 from vinylgraph.operators import network, similarity, sketches
+from vinylgraph.plans import network_jobs, previous_files
 
 
 def pair_df(spark, edges):
@@ -19,11 +20,16 @@ def pair_df(spark, edges):
     return spark.createDataFrame(sorted(sym), "source bigint, target bigint")
 
 
+def credit_df(spark, edges):
+    """Every edge as a node with two credits."""
+    return spark.createDataFrame([(v, k) for k, edge in enumerate(edges) for v in edge] + [(77, 1000)], "artist_id bigint, node bigint")
+
+
 EDGES = [(1, 2), (2, 3), (3, 4), (10, 11), (11, 12), (12, 10), (20, 21), (5, 5), (4, 30), (30, 31), (31, 32)]
 
 
 def test_components_match_brute_force(spark):
-    got = {r.artist_id: (r.component, r.size) for r in network.connected_components(pair_df(spark, EDGES)).collect()}
+    got = {r.artist_id: (r.component, r.size) for r in network.connected_components(credit_df(spark, EDGES)).collect()}
     parent = {}
     def find(x):
         while parent.setdefault(x, x) != x:
@@ -57,17 +63,55 @@ def test_pagerank_matches_power_iteration(spark):
 
 
 def test_hops_from_sources(spark):
-    pairs = pair_df(spark, EDGES)
+    credits = credit_df(spark, EDGES)
     sources = spark.createDataFrame([(1,), (12,), (99,)], "artist_id bigint")
-    got = rows(network.hops_from_sources(pairs, sources))
+    got = rows(network.hops_from_sources(credits, sources))
     assert got == [
         (1, 0, 1), (2, 1, 1), (3, 2, 1), (4, 3, 1), (10, 1, 12), (11, 1, 12), (12, 0, 12),
         (30, 4, 1), (31, 5, 1), (32, 6, 1), (99, 0, 99),
     ]
-    two = rows(network.hops_from_sources(pairs, sources, max_hops=2), "artist_id")
+    two = rows(network.hops_from_sources(credits, sources, max_hops=2), "artist_id")
     assert two == [(1,), (2,), (3,), (10,), (11,), (12,), (99,)]
 
 
+def test_network_of_credits_equals_that_of_pairs(spark, small_root):
+    links = {}
+    for r in previous_files.catalog_co_credits(spark, small_root).collect():
+        links.setdefault(r.source, set()).add(r.target)
+    hops = {r.artist_id: (0, r.artist_id) for r in previous_files.favorite_artists(spark, small_root).collect()}
+    latest = set(hops)
+    while latest:
+        reached = {}
+        for v in latest:
+            for other in links.get(v, set()) - set(hops):
+                reached[other] = min(reached.get(other, (hops[v][0] + 1, hops[v][1])), (hops[v][0] + 1, hops[v][1]))
+        hops |= reached
+        latest = set(reached)
+    assert {r.artist_id: (r.hops, r.nearest) for r in network_jobs.degrees_of_separation(spark, small_root).collect()} == hops
+    component = {v: v for v in links}
+    for v in sorted(links):
+        todo = [v]
+        while todo:
+            for other in links[todo.pop()]:
+                if component[other] > component[v]:
+                    component[other] = component[v]
+                    todo.append(other)
+    got = {r.artist_id: (r.component, r.size) for r in network_jobs.co_credit_components(spark, small_root).collect()}
+    assert got == {v: (c, list(component.values()).count(c)) for v, c in component.items()}
+
+
+TRACKS = "track_id bigint, release_ids array<bigint>, artist_ids array<bigint>, title string, remixer_ids array<bigint>"
+
+
+def test_titles_and_tracks_per_artist(spark):
+    rows = [(k, [k], [1], f"title {k % 1000}", []) for k in range(3000)] + [(9000 + k, [1], [2, 2], title, [3]) for k, title in enumerate(["", "???", "a", "A", "b"])]
+    tracks = spark.createDataFrame(rows, TRACKS)
+    titles = {r.artist_id: r.titles for r in sketches.distinct_titles_per_artist(tracks).collect()}
+    assert abs(titles[1] - 1000) <= 50 and titles[2] == len({"", "???", "a", "b"})
+    top = [(r.artist_id, r.est_tracks) for r in sketches.top_credited_estimate(tracks, 2).collect()]
+    assert top[0][0] == 1 and abs(top[0][1] - 1000) <= 1 and top[1] == (2, 4)
+
+
 def test_pair_estimate_close_to_exact(spark):
     rnd = random.Random(3)
     edges = []

@@ -1,7 +1,9 @@
 """Algorithms over the artist co-credit network.
 
-The network is a table of ordered pairs ``source, target``; every pair
-appears in both directions. All algorithms are iterative joins and
+Artists are connected when they are credited at one node (a release or a
+track). Components and distances follow the credits themselves, so they never
+form the pairs of a node's artists. PageRank needs each distinct pair: its network is a
+table of ordered pairs ``source, target``, in both directions. All algorithms are iterative joins and
 aggregations: each round joins the current per-vertex values with the
 edges and aggregates per vertex, so no vertex neighbourhood is ever
 collected into one row. A prolific artist is a hot join key on the edge
@@ -23,52 +25,36 @@ from vinylgraph.runtime import cut_lineage, materialize
 CHECKPOINT_EVERY = 4
 
 
-def undirected_edges(pairs: DataFrame) -> DataFrame:
-    """``src, dst`` in both directions, self-pairs removed, each once."""
-    e = pairs.where(F.col("source") != F.col("target")).select(
-        F.col("source").alias("src"), F.col("target").alias("dst")
-    )
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def shared_nodes(credits: DataFrame) -> DataFrame:
+    """``artist_id, node`` once for each credit at a node that has two or more.
+
+    These are the nodes where artists meet; an artist credited twice meets itself.
+    """
+    met = credits.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
+    return credits.join(met, "node", "left_semi").select("artist_id", "node").distinct()
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(credits: DataFrame) -> DataFrame:
     """``artist_id, component, size``: component = smallest id in it.
 
-    Minimum-label propagation: every vertex starts with its own id and in
-    each round takes the smallest label among itself and its neighbours.
-    Rounds go on until no label changes. An artist that is only paired with
-    itself is a component of its own.
+    ``credits`` has ``artist_id`` and ``node``, with repeats. Artists that share a node are connected; those who share
+    none are absent, unless they are credited twice at one. The smallest label travels from artists to their nodes and
+    back until no artist's changes, so a round takes one step per credit, however many artists a node has.
     """
-    edges = materialize(undirected_edges(pairs))
-    labels = cut_lineage(
-        pairs.select(F.explode(F.array("source", "target")).alias("v")).distinct().withColumn("label", F.col("v"))
-    )
+    edges = materialize(shared_nodes(credits))
+    labels = cut_lineage(edges.select("artist_id").distinct().withColumn("label", F.col("artist_id")))
     checked = labels
     for i in count():
-        offers = (
-            edges.join(labels.withColumnRenamed("v", "src"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.min("label").alias("offer"))
-        )
-        labels = labels.join(offers, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
+        nodes = edges.join(labels, "artist_id").groupBy("node").agg(F.min("label").alias("label"))
+        labels = edges.join(nodes, "node").groupBy("artist_id").agg(F.min("label").alias("label"))
         if (i + 1) % CHECKPOINT_EVERY:
             continue
         labels = cut_lineage(labels)
-        moved = (
-            labels.join(checked.withColumnRenamed("label", "before"), "v")
-            .where(F.col("label") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        checked = labels
-        if moved == 0:
+        if labels.join(checked.withColumnRenamed("label", "before"), "artist_id").where("label <> before").isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("artist_id"), F.col("label").alias("component"), "size"
-    )
+        checked = labels
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "label").select("artist_id", F.col("label").alias("component"), "size")
 
 
 def pagerank(
@@ -121,32 +107,26 @@ def pagerank(
     return ranks.select(F.col("id").alias("artist_id"), "rank")
 
 
-def hops_from_sources(pairs: DataFrame, sources: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """``artist_id, hops, nearest``: breadth-first distance from a source set.
+def hops_from_sources(credits: DataFrame, sources: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """``artist_id, hops, nearest``: breadth-first distance from a source set over shared nodes.
 
-    ``sources`` has artist_id. Sources have 0 hops (even without pairs);
-    ``nearest`` is the smallest source at that distance. Unreachable
-    artists are absent. Each round expands the frontier by one hop with a
-    join and an anti-join against the visited set.
+    ``credits`` is as in ``connected_components``; ``sources`` has artist_id. Sources have 0 hops, also without credits;
+    ``nearest`` is the smallest source at that distance. Unreachable artists are absent. In each round the latest
+    artists reach their nodes, and these their artists. A node is passed once, so all rounds together take a few steps
+    per credit.
     """
-    edges = materialize(undirected_edges(pairs))
-    frontier = cut_lineage(
-        sources.select(F.col("artist_id").alias("v")).distinct().select(
-            "v", F.lit(0).alias("hops"), F.col("v").alias("nearest")
-        )
-    )
-    visited = frontier
+    edges = materialize(shared_nodes(credits))
+    start = sources.select("artist_id").distinct()
+    latest = visited = cut_lineage(start.select("artist_id", F.lit(0).alias("hops"), F.col("artist_id").alias("nearest")))
+    passed = edges.select("node").limit(0)
     depth = 0
-    while frontier.limit(1).count() > 0 and (max_hops is None or depth < max_hops):
+    while not latest.isEmpty() and (max_hops is None or depth < max_hops):
         depth += 1
-        reached = (
-            frontier.withColumnRenamed("v", "src")
-            .join(edges, "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.min("nearest").alias("nearest"))
-            .join(visited.select("v"), "v", "left_anti")
-            .select("v", F.lit(depth).alias("hops"), "nearest")
-        )
-        frontier = cut_lineage(reached)
-        visited = cut_lineage(visited.unionByName(frontier))
-    return visited.select(F.col("v").alias("artist_id"), F.col("hops").cast("int").alias("hops"), "nearest")
+        nodes = edges.join(latest, "artist_id").groupBy("node").agg(F.min("nearest").alias("nearest"))
+        nodes = cut_lineage(nodes.join(passed, "node", "left_anti"))
+        passed = cut_lineage(passed.unionByName(nodes.select("node")))
+        reached = edges.join(nodes, "node").groupBy("artist_id").agg(F.min("nearest").alias("nearest"))
+        reached = reached.join(visited, "artist_id", "left_anti").select("artist_id", F.lit(depth).alias("hops"), "nearest")
+        latest = cut_lineage(reached)
+        visited = cut_lineage(visited.unionByName(latest))
+    return visited

@@ -23,31 +23,23 @@ def distinct_titles_per_artist(tracks: DataFrame, lg_config_k: int = 14) -> Data
     """
     per_credit = tracks.select(
         F.explode(F.array_distinct("artist_ids")).alias("artist_id"),
-        title_key(F.col("title")).alias("title_key"),
+        F.xxhash64(title_key(F.col("title"))).alias("title_key"),  # a sketch would pass over the empty title
     )
     return per_credit.groupBy("artist_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("title_key", lg_config_k)).cast("double").alias("titles")
     )
 
 
-def top_credited_estimate(tracks: DataFrame, k: int = 100) -> DataFrame:
-    """``artist_id, est_tracks``: the k artists on the most distinct recordings.
+def top_credited_estimate(tracks: DataFrame, k: int = 100, lg_config_k: int = 18) -> DataFrame:
+    """``artist_id, est_tracks``: the k artists on the most distinct recordings, in one pass.
 
-    Works on undeduplicated tracks: a recording is identified by a 64-bit
-    hash of its identity (sorted credits, normalized title), so the
-    expensive merge of release lists is skipped. Per artist, the distinct
-    hashes are counted with partial aggregation; hash collisions can only
-    lower a count, by a negligible amount at catalogue scale. The top k is
-    taken with a bounded top-k operator, never a global sort.
+    Works on undeduplicated tracks: a recording is known by a hash of its identity (sorted credits, normalized title),
+    and each artist has a sketch of those it is credited on (0.2% standard deviation, exact for small counts). Sketches
+    are combined before the shuffle, and the top k is taken with a bounded operator, never a global sort.
     """
-    hashed = tracks.select(
-        F.xxhash64(
-            credit_ids(F.col("artist_ids"), F.col("remixer_ids")), title_key(F.col("title"))
-        ).alias("h"),
-        F.array_distinct(F.concat("artist_ids", "remixer_ids")).alias("credits"),
-    )
-    pairs = hashed.select(F.explode("credits").alias("artist_id"), "h").distinct()
-    counts = pairs.groupBy("artist_id").agg(F.count(F.lit(1)).cast("double").alias("est_tracks"))
+    recording = F.xxhash64(credit_ids(F.col("artist_ids"), F.col("remixer_ids")), title_key(F.col("title")))
+    credits = tracks.select(recording.alias("recording"), F.explode(F.array_distinct(F.concat("artist_ids", "remixer_ids"))).alias("artist_id"))
+    counts = credits.groupBy("artist_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("recording", lg_config_k)).cast("double").alias("est_tracks"))
     return counts.orderBy(F.desc("est_tracks"), F.asc("artist_id")).limit(k)
 
 

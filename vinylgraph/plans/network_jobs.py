@@ -19,9 +19,16 @@ def _catalog_pairs(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(graph.co_credits(g.edges.from_artists(), g.artist_nodes))
 
 
+def _catalog_credits(spark: SparkSession, root: str) -> DataFrame:
+    """``artist_id, node`` for every edge from an artist of the whole catalogue."""
+    g = CatalogGraph(spark, root)
+    ids = g.artist_nodes.select(F.col("node_id").alias("src"), F.col("source_id").alias("artist_id"))
+    return g.edges.from_artists().join(ids, "src").select("artist_id", F.col("dst").alias("node"))
+
+
 def co_credit_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of collaborating artists, labelled by smallest id."""
-    return network.connected_components(_catalog_pairs(spark, root))
+    return network.connected_components(_catalog_credits(spark, root))
 
 
 def artist_pagerank(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +40,7 @@ def degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
     """Co-credit hops from each reachable artist to the nearest favourite."""
     t = CatalogTables(spark, root)
     sources = favorite_artists(t.artists(), t.names()).select("artist_id")
-    return network.hops_from_sources(_catalog_pairs(spark, root), sources)
+    return network.hops_from_sources(_catalog_credits(spark, root), sources)
 
 
 def favorite_subgraph_k_hops(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
@@ -43,7 +50,7 @@ def favorite_subgraph_k_hops(spark: SparkSession, root: str, k: int = 2) -> Data
     """
     t = CatalogTables(spark, root)
     sources = favorite_artists(t.artists(), t.names()).select("artist_id")
-    hops = network.hops_from_sources(_catalog_pairs(spark, root), sources, max_hops=k)
+    hops = network.hops_from_sources(_catalog_credits(spark, root), sources, max_hops=k)
     return hops.where(F.col("hops") <= k).join(t.latest_artists(), "artist_id", "left").select(
         "artist_id", "hops", "name"
     )
@@ -51,10 +58,7 @@ def favorite_subgraph_k_hops(spark: SparkSession, root: str, k: int = 2) -> Data
 
 def approx_co_credit_pair_count(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of catalogue co-credit pairs, and nodes with 2+ artist edges."""
-    g = CatalogGraph(spark, root)
-    ids = g.artist_nodes.select(F.col("node_id").alias("src"), F.col("source_id").alias("artist_id"))
-    edges = g.edges.from_artists().join(ids, "src").select("artist_id", "dst")
-    return sketches.co_credit_pair_estimate(edges)
+    return sketches.co_credit_pair_estimate(_catalog_credits(spark, root).withColumnRenamed("node", "dst"))
 
 
 def approx_distinct_titles_per_artist(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from vinylgraph.operators.graph_delta import graph_delta, keyed_edges, keyed_nod
 from vinylgraph.operators.numbering import number_rows
 from vinylgraph.plans.commits import commit_table
 from vinylgraph.plans.export import bundle_bodies, bundle_lines, write_bundle, DEFAULT_ID_PROPERTY
+from vinylgraph.plans.ingest import ingest, slim
 from vinylgraph.plans.inputs import CatalogTables
 from vinylgraph.plans.subgraph import Subgraph, build_subgraph
 from vinylgraph.runtime import materialize, new_output_dir
@@ -36,7 +37,7 @@ class ParsedDumps:
         self.artist = xml_dump.parse_records(t.artist_dump(), "artist")
         self.master = xml_dump.parse_records(t.master_dump(), "master")
         release = xml_dump.parse_records(t.release_dump(), "release")
-        self.release = materialize(release) if persist_releases else release
+        self.release = materialize(slim(release)) if persist_releases else release
 
     def artists(self, with_pos: bool = False) -> DataFrame:
         """artists_from_xml: kept records plus the final Various row."""
@@ -106,50 +107,32 @@ def latest_release_versions(spark: SparkSession, root: str) -> DataFrame:
 # Ingestion ---------------------------------------------------------------------
 
 
-INGEST_TABLES = ["artists", "masters", "releases", "raw_tracks"]
+def various_artist(spark: SparkSession) -> DataFrame:
+    """The catch-all artist, who has no record of his own."""
+    return spark.createDataFrame([(VARIOUS_ID, VARIOUS_NAME)], "artist_id bigint, name string")
 
 
-def run_ingest(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Write the four extracted tables and the quarantine, restartably.
+def ingest_catalog(spark: SparkSession, root: str, out_dir: str | None = None, files_at_once: int | None = None) -> DataFrame:
+    """Three dumps to artist, master, release and raw-track tables; returns the rows of each.
 
-    Every output is committed atomically (see ``plans.commits``); a rerun
-    on the same ``out_root`` skips committed outputs, so a stopped run can
-    be restarted any number of times without losing or doubling rows.
-    Returns ``table, rows`` for the four tables plus ``malformed``.
+    With an ``out_dir`` of an earlier run, only files that it did not finish, or that are new, are read.
     """
-    p = ParsedDumps(spark, root)
-    outputs = {
-        "artists": p.artists(),
-        "masters": p.masters(),
-        "releases": p.releases(),
-        "raw_tracks": p.tracks().drop("own_artists"),
-        "malformed": xml_dump.quarantined_from_parsed(p.dumps()),
-    }
-    records = [commit_table(spark, df, out_root, name) for name, df in outputs.items()]
-    p.release.unpersist()
-    return spark.createDataFrame(
-        [(r["table"], r["rows"]) for r in records], "table string, rows bigint"
-    )
-
-
-def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Three dumps to artist, master, release and raw-track tables."""
-    return run_ingest(spark, root, new_output_dir(spark, "ingest_catalog"))
+    t = CatalogTables(spark, root)
+    dumps = {"artist": t.artist_dump(), "master": t.master_dump(), "release": t.release_dump()}
+    return ingest(spark, dumps, out_dir or new_output_dir(spark, "ingest_catalog"), various_artist(spark), files_at_once)
 
 
 def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest, stop after the first committed output, and restart twice.
+    """Ingest in three runs on one folder: some of the files, the others, and once more.
 
-    Shows the restart guarantee on real inputs: the first run is stopped
-    once one output is committed (its remaining outputs never start), the
-    second run completes the rest, and the third finds everything
-    committed and changes nothing. The result is the committed row counts.
+    The first run leaves what a stop after some committed files leaves. The last one finds everything finished.
     """
-    out_root = new_output_dir(spark, "ingest_catalog")
-    p = ParsedDumps(spark, root, persist_releases=False)
-    commit_table(spark, p.artists(), out_root, "artists")
-    run_ingest(spark, root, out_root)
-    return run_ingest(spark, root, out_root)
+    out_dir = new_output_dir(spark, "ingest_catalog")
+    dump = CatalogTables(spark, root).release_dump()
+    first = dump.agg(F.min("source_file")).first()[0]
+    ingest(spark, {"release": dump.where(F.col("source_file") == first)}, out_dir, various_artist(spark))
+    ingest_catalog(spark, root, out_dir)
+    return ingest_catalog(spark, root, out_dir)
 
 
 # Hand-over files -------------------------------------------------------------
@@ -191,7 +174,6 @@ def export_releases_and_tracks_tsv(spark: SparkSession, root: str) -> DataFrame:
     write_lines(trk_lines, f"{out}/tracks")
     malformed = p.release.where(~F.col("ok")).select("pos", "record")
     malformed.write.mode("errorifexists").parquet(f"{out}/malformed")
-    p.release.unpersist()
     return spark.read.text(f"{out}/releases").select(F.lit("releases").alias("file"), F.col("value").alias("line")).unionByName(
         spark.read.text(f"{out}/tracks").select(F.lit("tracks").alias("file"), F.col("value").alias("line"))
     )
@@ -414,7 +396,6 @@ def dedup_dump_tracks(spark: SparkSession, root: str) -> DataFrame:
     merged = dedup_tracks(dump_tracks_numbered(p))
     out = new_output_dir(spark, "dedup_dump_tracks")
     commit_table(spark, merged, out, "tracks")
-    p.release.unpersist()
     from vinylgraph.plans.commits import read_committed
 
     return read_committed(spark, out, "tracks")

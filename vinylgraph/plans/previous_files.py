@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vinylgraph.functions.credits import credit_ids, title_key
 from vinylgraph.functions.text import display_name as display_name_expr
 from vinylgraph.functions.text import normalize_text as normalize_expr
-from vinylgraph.operators import dedup, graph, selection
+from vinylgraph.operators import dedup, graph, selection, track_matching
 from vinylgraph.operators.numbering import assign_node_ids as assign_ids
 from vinylgraph.plans.export import (
     DEFAULT_ID_PROPERTY,
@@ -139,7 +139,6 @@ def run_dedup_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     result.write.mode("errorifexists").parquet(f"{out_dir}/tracks_table")
     stored = spark.read.parquet(f"{out_dir}/tracks_table")
     write_lines(stored, f"{out_dir}/tracks")
-    parsed.unpersist()
     return stored
 
 
@@ -402,3 +401,15 @@ def remixer_artist_pairs(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("remixer_id", "artist_id")
         .agg(F.count(F.lit(1)).alias("tracks"))
     )
+
+
+def learned_duplicate_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of deduplicated tracks scored as the same recording, learned from reviewed pairs."""
+    t = CatalogTables(spark, root)
+    return track_matching.match_tracks(t.unique_tracks, t.latest_releases(), t.table("track_pairs"))
+
+
+def learned_duplicate_tracks_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often the score agrees with verdicts that were hidden while learning."""
+    t = CatalogTables(spark, root)
+    return track_matching.held_out_verdicts(t.table("track_pairs"), t.latest_releases())

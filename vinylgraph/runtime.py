@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
-_SCAN_PARTITIONS_KEY = "vinylgraph.scan.partitions"
+_SCAN_PARTITIONS_KEY = "spark.vinylgraph.scan.partitions"
 
 
 def read_table(spark: SparkSession, root: str, name: str, cpu_heavy: bool = False) -> DataFrame:
@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, root: str, name: str, cpu_heavy: bool = Fals
 
     ``cpu_heavy`` marks tables whose rows are expensive to process (XML
     records). They are dealt out to as many partitions as the session
-    setting ``vinylgraph.scan.partitions`` says; unset, they stay as the
+    setting ``spark.vinylgraph.scan.partitions`` says; unset, they stay as the
     Parquet reader splits them, which suits files of many row groups.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -65,13 +65,12 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Keep a table that several later steps read.
 
-    The table is written to the shared checkpoint folder and read back
-    (``cut_lineage``): it survives the loss of any executor, and its plan
-    becomes a plain scan. Later plans that read it several times (node
-    tables feed every edge kind, selections feed nodes and edges) stay
-    small instead of repeating the whole derivation at every use.
+    The table is written to the shared work folder as Parquet and read back: it survives the loss of any executor, its
+    plan becomes a plain scan, later steps read only the columns they use, and Spark knows its size when it plans joins.
     """
-    return cut_lineage(df)
+    path = new_output_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

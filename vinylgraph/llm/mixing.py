@@ -37,9 +37,11 @@ def share_budgets(leaves: DataFrame, levels: list[str], total: Column, most_epoc
     the parent is dealt so that a child gets min(weight * x, capacity) and all
     children together B. Taken in order of capacity per weight, the children
     that are full come first, so x is the largest of the values that follow
-    from each guess at their number: running sums instead of rounds.
+    from each guess at their number: running sums instead of rounds. A leaf of
+    weight 0, or below such a node, can supply nothing.
     """
-    capacity = F.col("tokens") * most_epochs
+    wanted = reduce(lambda a, b: a & b, [F.col(f"{level}_weight") > 0 for level in levels])
+    capacity = F.when(wanted, F.col("tokens") * most_epochs).otherwise(0)
     budgets = leaves.withColumn("budget", F.least(total, F.sum(capacity).over(Window.partitionBy())))
     for k, level in enumerate(levels):
         nodes = budgets.groupBy(*levels[: k + 1]).agg(

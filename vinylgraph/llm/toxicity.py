@@ -30,8 +30,8 @@ from vinylgraph.llm.text_arrays import Texts, find_words, lower_ascii, mixed, pr
 GAPS = tuple((a, b) for b in range(2, 7) for a in range(1, b))
 #: Factor for each letter of the span that a subsequence takes up.
 DECAY = 0.6
-#: Most bytes of a piece of a word that is spelled out, and of such pieces read together. Of a longer word, a part is scored.
-PIECE, SPELLED = 2, 12
+#: Most bytes of single letters that are read together as a spelled-out word. Of a longer word, a part is scored.
+SPELLED = 12
 #: Subsequences are told apart by so many hash values.
 SLOTS = 1 << 18
 #: Most labelled texts to learn from, taken in the order of a hash of their id, and
@@ -66,7 +66,7 @@ def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
 
 
 def _spelled_out(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' letters without separators; start, end and text of all neighbouring short pieces read as one word."""
+    """The texts' letters without separators; start, end and text of all neighbouring single letters read as one word."""
     at = np.flatnonzero(_IS_LETTER[data])
     new = np.diff(at, prepend=-2) > 1
     firsts = np.searchsorted(at, bounds[:-1])
@@ -74,7 +74,8 @@ def _spelled_out(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(new)
     ends = np.append(starts, len(at))[1:]
     text = np.searchsorted(bounds, at[starts], "right") - 1
-    long = np.append(0, np.cumsum(ends - starts > PIECE))
+    letters = np.append(0, np.cumsum((data[at] & 0xC0) != 0x80))  # bytes that begin a letter
+    long = np.append(0, np.cumsum(letters[ends] - letters[starts] > 1))
     found = [(starts[:0], ends[:0], text[:0])]
     for k in range(1, SPELLED):
         near = np.flatnonzero((long[k + 1 :] == long[: -k - 1]) & (ends[k:] - starts[:-k] <= SPELLED) & (text[k:] == text[:-k]))
@@ -114,7 +115,7 @@ class ToxicityModel:
 
     def scores(self, texts: Texts) -> np.ndarray:
         """Probability that each text is toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_words(texts) + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_words(texts) + self.offset, None, 30)))
 
 
 def _features(strings: list[bytes]) -> np.ndarray:
@@ -146,10 +147,13 @@ def train_toxicity(texts: list[str | None], labels: list[int]) -> ToxicityModel:
     All words of a harmless text are harmless; of a toxic text only some are
     toxic, and which is not known. Words that occur in no harmless text are
     tried first, those of more toxic texts with more weight; in each further
-    round every toxic text puts forward the words that score highest in it.
+    round every toxic text puts forward the words that score highest in it, and
+    the harmless words that score highest become landmarks. Without any label,
+    all texts score 0.
     """
     labels = np.array(labels, bool)
-    none = ToxicityModel(np.zeros(SLOTS, np.float32), 0.0, float(np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5))))
+    odds = float(np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5))) if len(labels) else -np.inf
+    none = ToxicityModel(np.zeros(SLOTS, np.float32), 0.0, odds)
     if labels.all() or not labels.any():
         return none
     seen: dict[int, bytes] = {}
@@ -196,10 +200,11 @@ def train_toxicity(texts: list[str | None], labels: list[int]) -> ToxicityModel:
     suspects = only_bad[np.argsort(-bad[only_bad], kind="stable")[:2000]]
     tox_docs = of[toxic].astype(np.int64)
     tox_words = word[toxic]
+    marked = random.choice(harmless, min(len(harmless), LANDMARKS // 2), replace=False)
     for _ in range(ROUNDS):
         if not len(suspects):
             return none
-        marks = np.concatenate([suspects[: LANDMARKS // 2], random.choice(harmless, min(len(harmless), LANDMARKS // 2), replace=False)])
+        marks = np.concatenate([suspects[: LANDMARKS // 2], marked])
         used = np.unique(np.concatenate([slots[bounds[r] : bounds[r + 1]] for r in marks]))
         place = np.full(SLOTS, len(used), np.int32)  # all other subsequences share a row of zeros
         place[used] = np.arange(len(used))
@@ -212,16 +217,17 @@ def train_toxicity(texts: list[str | None], labels: list[int]) -> ToxicityModel:
         rows = np.concatenate([suspects, harmless])
         x = np.hstack([kernel_with(vectors, place, rows) @ root, np.full((len(rows), 1), 0.3)])
         y = np.append(np.ones(len(suspects)), -np.ones(len(harmless)))
-        cost = np.append(np.minimum(bad[suspects], 50) / 10, np.ones(len(harmless)))
+        cost = np.append(np.minimum(bad[suspects], 50) / 3, np.ones(len(harmless)))
         w = _machine(x, y, cost)
         weight = np.zeros(SLOTS, np.float32)
         weight[used] = vectors[:-1] @ (root @ w[:-1])
         score = np.add.reduceat(weight[slots] * values, bounds[:-1], dtype=np.float64) + 0.3 * w[-1]
         wrong = np.setdiff1d(np.flatnonzero(good)[np.argsort(-score[good > 0])[:1500]], harmless)
         harmless = np.union1d(harmless, wrong)
+        marked = harmless[np.argsort(-score[harmless], kind="stable")[: LANDMARKS // 2]]
         best = np.lexsort((-score[tox_words], tox_docs))
         rank = np.arange(len(best)) - np.searchsorted(tox_docs[best], tox_docs[best])
-        suspects = np.unique(tox_words[best][(rank < 3) & (good[tox_words[best]] == 0)])
+        suspects = np.unique(tox_words[best][(rank < 5) & (good[tox_words[best]] == 0)])
         suspects = suspects[np.argsort(-bad[suspects], kind="stable")]
 
     model = ToxicityModel(weight, 1.0, 0.0)

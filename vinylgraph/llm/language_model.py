@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinylgraph.llm.batches import measure_texts
-from vinylgraph.llm.hash_arrays import HashArrays, shard_of, write_shard
+from vinylgraph.llm.compact_arrays import CompactArrays, write_compact
+from vinylgraph.llm.hash_arrays import shard_of
 from vinylgraph.llm.shared_files import make_folder
 from vinylgraph.llm.stored import stored
 from vinylgraph.llm.text_arrays import (
@@ -34,9 +35,8 @@ from vinylgraph.llm.text_arrays import (
     find_words,
     lower_ascii,
     mixed,
-    prefix_hashes,
-    span_hashes,
     text_chunks,
+    word_hashes,
 )
 
 #: Rows that a task gathers before it passes their counts on.
@@ -44,8 +44,12 @@ PENDING = 3_000_000
 #: The texts are read 2**TURN_BITS times, each time for the runs around a part of the
 #: words; only that part's runs are on their way between the workers at once.
 TURN_BITS = 3
-#: Chunks of text scored together; words that repeat are looked up once.
+#: Text, in bytes, whose triples make up a shard; at least four shards are counted in a turn.
+SHARD_BYTES = 16 << 20
+#: Texts scored together, in bytes; the more there are, the nearer to each other their keys are looked up.
 SCORED_BYTES = 6 << 20
+#: Tables whose keys are stored whole, since every word's count must be its own.
+WHOLE = {"words", "firsts"}
 #: Marks before a text's first word, and after its last.
 BEGIN, END, BEFORE_BEGIN = mixed(np.array([1, 2, 3], np.uint64))
 
@@ -57,7 +61,7 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words and of its end, and their bounds per text."""
     words = find_words(texts)
-    hashes = span_hashes(prefix_hashes(lower_ascii(texts.data)), words.starts, words.ends)
+    hashes = word_hashes(lower_ascii(texts.data), words.starts, words.ends)
     return np.insert(hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
@@ -185,6 +189,7 @@ class Model:
 
     files: tuple[tuple[str, int, str], ...]
     bits: int
+    word_bits: int
     n_tokens: int
     n_words: int
     n_pairs: int
@@ -193,8 +198,15 @@ class Model:
     word_discounts: Discounts
     free: float
 
-    def table(self, kind: str, columns: int) -> HashArrays:
-        return HashArrays({shard: path for k, shard, path in self.files if k == kind}, self.bits, columns)
+    def table(self, kind: str, columns: int) -> CompactArrays:
+        bits = self.word_bits if kind in WHOLE else self.bits
+        return CompactArrays({shard: path for k, shard, path in self.files if k == kind}, bits, columns, kind in WHOLE)
+
+
+def _shard_bits(docs: DataFrame, text: str) -> int:
+    """Leading bits of the keys that name a shard, so that shards keep their size as the corpus grows."""
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    return max(TURN_BITS + 2, (size // SHARD_BYTES).bit_length())
 
 
 def train_model(docs: DataFrame, folder: str, text: str = "text") -> Model:
@@ -202,7 +214,9 @@ def train_model(docs: DataFrame, folder: str, text: str = "text") -> Model:
 
     Triples meet by shards of their first two words, which gives their counts
     and what follows each pair; pairs then meet by shards of their own, for
-    the number of words before them, and single words last. Each task sums what
+    the number of words before them, and single words last, in as many shards
+    as one turn has. The number of shards follows the size of the texts, not that
+    of the cluster. Each task sums what
     it has before it passes it on, so a frequent word or pair costs a row for
     every distinct neighbour and task, not for every occurrence.
 
@@ -214,11 +228,12 @@ def train_model(docs: DataFrame, folder: str, text: str = "text") -> Model:
     ``single_triples`` and ``single_pairs``, which hold only keys.
     """
     spark = docs.sparkSession
-    bits = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
+    bits = _shard_bits(docs, text)
+    word_bits = bits - TURN_BITS
     make_folder(folder)
 
     def file(kind: str, shard: int, keys: np.ndarray, *columns: np.ndarray, **numbers: object) -> pa.RecordBatch:
-        path = write_shard(folder, kind, keys, *columns)
+        path = write_compact(folder, kind, word_bits if kind in WHOLE else bits, keys, *columns, whole=kind in WHOLE)
         return _part(shard, [], {"kind": kind, "shard": shard, "path": path, "size": len(keys), **numbers})
 
     def triples_of(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -251,7 +266,7 @@ def train_model(docs: DataFrame, folder: str, text: str = "text") -> Model:
 
     def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files: list[pa.RecordBatch] = []
-        sums = _Sums(bits, lambda word: word)
+        sums = _Sums(word_bits, lambda word: word)
         for shard, names, values in _gathered(batches, 2, 2, files):
             key, (before, after), (different, count) = _summed(_company_keys(*names), names, values)
             told = (different > 1) | (after == END)  # no triple begins with an end, so its pairs are in no other table
@@ -296,27 +311,23 @@ def train_model(docs: DataFrame, folder: str, text: str = "text") -> Model:
     of_words, (once, twice, *_) = Discounts.fitted(*few("words")), few("words")
     taken = of_words.one * once + of_words.two * twice + of_words.more * (total("words", "size") - once - twice)
     return Model(
-        tuple((f["kind"], f["shard"], f["path"]) for f in files if f["size"]), bits, total("words", "tokens"), total("words", "size"), total("words", "pairs"),
+        tuple((f["kind"], f["shard"], f["path"]) for f in files if f["size"]), bits, word_bits, total("words", "tokens"), total("words", "size"), total("words", "pairs"),
         Discounts.fitted(*few("triples")), Discounts.fitted(*few("company")), of_words, taken / max(total("words", "pairs"), 1),
     )
 
 
 @cache
-def _tables(model: Model) -> dict[str, HashArrays]:
+def _tables(model: Model) -> dict[str, CompactArrays]:
     columns = {"triples": 1, "single_triples": 0, "pairs": 4, "single_pairs": 0, "company": 1, "firsts": 4, "words": 2}
     return {kind: model.table(kind, n) for kind, n in columns.items()}
 
 
-def _find(keys: np.ndarray, table: HashArrays, singles: HashArrays | None = None, single: tuple[int, ...] = ()) -> np.ndarray:
+def _find(keys: np.ndarray, table: CompactArrays, singles: CompactArrays, single: tuple[int, ...]) -> np.ndarray:
     """The table's values of each key, or ``single`` for those among the singles."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    found = table.find(ordered)
-    if singles:
-        found[:, singles.contains(ordered)] = np.array(single)[:, None]
-    out = np.empty_like(found)
-    out[:, order] = found
-    return out
+    found = table.find(keys)
+    others = np.flatnonzero(found[0] == 0)
+    found[:, others[singles.contains(keys[others])]] = np.array(single)[:, None]
+    return found
 
 
 def _interpolated(count: np.ndarray, context: np.ndarray, off: Discounts, lower: np.ndarray) -> np.ndarray:
@@ -326,21 +337,25 @@ def _interpolated(count: np.ndarray, context: np.ndarray, off: Discounts, lower:
     return np.where(seen > 0, (count - off.of(count) + left * lower) / np.maximum(seen, 1), lower)
 
 
-def log_probabilities(model: Model, earlier: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 P(after | earlier, before) of each three tokens, and the count of ``after`` in training."""
+def log_probabilities(model: Model, found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 P of each token after the two before it in its text, and its count in training."""
     tables = _tables(model)
-    count, company = _find(after, tables["words"])
+    before = _before(found, bounds)
+    count, company = tables["words"].find(found)
     one = np.maximum(company - model.word_discounts.of(company), 0) / max(model.n_pairs, 1)
     one += (model.free if model.n_pairs else 1.0) / (model.n_words + 1)
 
-    pair = _pair_keys(earlier, before)
-    both = _find(np.append(pair, _pair_keys(before, after)), tables["pairs"], tables["single_pairs"], (1, 1, 0, 1))
-    context, known = both[:, : len(pair)], both[0, len(pair) :] > 0
-    company = np.maximum(_find(_company_keys(before, after), tables["company"])[0], known)
-    two = _interpolated(company, _find(before, tables["firsts"]), model.pair_discounts, one)
+    pair = np.append(_pair_keys(before, found), _pair_keys(BEFORE_BEGIN[None], BEGIN[None]))
+    followed = _find(pair, tables["pairs"], tables["single_pairs"], (1, 1, 0, 1))
+    context = np.arange(-1, len(found) - 1)  # a token's context is the pair that ends before it
+    context[bounds[:-1]] = len(found)
+    company = np.minimum(followed[0, :-1], 1)
+    several = np.flatnonzero(followed[0, :-1] != 1)  # a pair that occurs once has one word before it
+    company[several] = np.maximum(tables["company"].find(_company_keys(before[several], found[several]))[0], company[several])
+    two = _interpolated(company, tables["firsts"].find(before), model.pair_discounts, one)
 
-    together = _find(_triple_keys(pair, after, model.bits), tables["triples"], tables["single_triples"], (1,))[0]
-    return np.log10(_interpolated(together, context, model.triple_discounts, two)), count
+    together = _find(_triple_keys(pair[context], found, model.bits), tables["triples"], tables["single_triples"], (1,))[0]
+    return np.log10(_interpolated(together, followed[:, context], model.triple_discounts, two)), count
 
 
 def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -356,8 +371,7 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text:
     def measure():
         def function(texts: Texts) -> dict[str, np.ndarray]:
             found, bounds = tokens(texts)
-            before = _before(found, bounds)
-            logs, count = log_probabilities(model, _before(before, bounds, BEFORE_BEGIN), before, found)
+            logs, count = log_probabilities(model, found, bounds)
             base = np.log10((count + 0.1) / (model.n_tokens + 0.1 * (model.n_words + 1)))
             size = np.diff(bounds)
             score = np.add.reduceat(logs, bounds[:-1])

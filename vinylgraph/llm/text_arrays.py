@@ -21,6 +21,7 @@ _RANDOM = np.random.default_rng(20_240_229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = int(_RANDOM.integers(2**40, 2**60)) * 8 + 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -124,6 +125,25 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(sums))[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of many short spans, equal for equal bytes.
+
+    They are taken eight bytes at a time; spans of over 64 bytes go by ``span_hashes``.
+    """
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    size = ends - starts
+    out = size.astype(np.uint64)
+    left = np.arange(len(starts))
+    for done in range(0, 64, 8):
+        left = left[size[left] > done]
+        value = eights[starts[left] + done] & _FIRST_BYTES[np.minimum(size[left] - done, 8)]
+        out[left] = mixed(out[left] * np.uint64(_BASE) + value)
+    long = np.flatnonzero(size > 64)
+    if len(long):
+        out[long] = span_hashes(prefix_hashes(data), starts[long], ends[long])
+    return out
+
+
 def ngram_hashes(values: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every ``n`` consecutive values, in order; ``len(values) - n + 1`` of them."""
     count = len(values) - n + 1

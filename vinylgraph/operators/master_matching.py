@@ -15,7 +15,7 @@ master is compared with releases that have one:
    catch-all artist's huge group is never paired as a whole.
 3. **Features** of a pair: token Jaccard, equal titles, track-count ratio,
    tracks in common.
-4. **Model.** A logistic regression (``pyspark.ml``) trained on pairs of
+4. **Model.** A logistic regression (``operators.logistic``) trained on pairs of
    releases that both have a master, labelled by whether the masters are
    equal. Releases are split by a hash of their id; held-out releases
    have their master hidden and are assigned like releases without one.
@@ -28,16 +28,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinylgraph.functions.credits import title_key
+from vinylgraph.operators.logistic import LogisticModel, fit_logistic
 from vinylgraph.operators.similarity import prefix_length
+from vinylgraph.runtime import materialize
 
 DEFAULT_THRESHOLD = 0.5
 DEFAULT_MIN_SCORE = 0.5
@@ -142,7 +139,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 @dataclass
 class MasterMatcher:
-    model: PipelineModel
+    model: LogisticModel
 
     def propose(
         self, pairs: DataFrame, known: DataFrame, wanted: DataFrame, min_score: float = DEFAULT_MIN_SCORE
@@ -156,9 +153,7 @@ class MasterMatcher:
         with_master = edges.join(
             known.select(F.col("release_id").alias("neighbour"), "master_id"), "neighbour"
         )
-        scored = self.model.transform(with_master).withColumn(
-            "score", vector_to_array("probability")[1]
-        )
+        scored = with_master.withColumn("score", self.model.probability())
         per_master = scored.groupBy("release_id", "master_id").agg(F.max("score").alias("score"))
         best = Window.partitionBy("release_id").orderBy(F.col("score").desc(), F.col("master_id"))
         return (
@@ -179,16 +174,9 @@ def train_master_matcher(pairs: DataFrame, profiles: DataFrame) -> MasterMatcher
         .join(mb, "release_b")
         .withColumn("label", (F.col("master_a") == F.col("master_b")).cast("double"))
     )
-    training = labelled.select("label", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(maxIter=10, regParam=0.001),
-        ]
-    )
-    model = pipeline.fit(training)
-    training.unpersist()
-    return MasterMatcher(model)
+    # Many pairs have the same features: they are counted, not kept.
+    rows = materialize(labelled.groupBy("label", *FEATURES).agg(F.count(F.lit(1)).alias("weight")))
+    return MasterMatcher(fit_logistic(rows, FEATURES))
 
 
 def held_out_accuracy(matcher: MasterMatcher, pairs: DataFrame, profiles: DataFrame) -> DataFrame:

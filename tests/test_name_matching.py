@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from vinylgraph.operators import name_matching as nm
+from vinylgraph.operators.logistic import LogisticModel
 from vinylgraph.plans import dumps
 
 
@@ -47,3 +48,12 @@ def test_held_out_accuracy_beats_exact_lookup(spark, data_dir):
     for kind in ("raw", "no_accents"):
         assert acc[kind]["learned_hits"] >= acc[kind]["exact_hits"]
     assert acc["display"]["learned_hits"] >= acc["display"]["exact_hits"] - 2
+
+
+def test_equal_names_win_and_each_query_gets_one_artist(spark):
+    # Made-up names for the test; query 1 stands there twice.
+    artists = spark.createDataFrame([(12, "Kabona Vel"), (10, "Kabona Vel"), (5, "Vel Kabona")], "artist_id long, name string")
+    model = LogisticModel(dict.fromkeys(nm.FEATURES, 1.0), 0.0)
+    queries = [(1, "kabona vel"), (1, "kabona vel"), (2, "Kabona Vell"), (3, "Zzz Qqq")]
+    found = nm.NameMatcher(model, artists).resolve(spark.createDataFrame(queries, "qid long, name string"))
+    assert sorted((r.qid, r.artist_id, r.artist_name) for r in found.collect()) == [(1, 10, "Kabona Vel"), (2, 5, "Vel Kabona")]

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+import pytest
 from sorted_rows import rows
 
 from vinylgraph.operators import network, similarity, sketches
@@ -153,7 +154,8 @@ def grams(s):
     return {s} if len(s) < 3 else {s[i:i + 3] for i in range(len(s) - 2)}
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [similarity.CROWD, 2])
+def test_near_duplicates_match_brute_force(spark, crowd):
     rnd = random.Random(11)
     words = ["moonlight", "sonata", "river", "night", "dance", "remix", "blue", "sky"]
     data = []
@@ -165,7 +167,7 @@ def test_near_duplicates_match_brute_force(spark):
     tracks = spark.createDataFrame(
         data, "track_id bigint, release_ids array<bigint>, artist_ids array<bigint>, title string, remixer_ids array<bigint>"
     )
-    got = {(r.track_a, r.track_b): r.similarity for r in similarity.near_duplicate_pairs(tracks).collect()}
+    got = {(r.track_a, r.track_b): r.similarity for r in similarity.near_duplicate_pairs(tracks, crowd=crowd).collect()}
     key = {d[0]: d[3].lower().replace(" ", "") for d in data}
     expected = {}
     for a, b in itertools.combinations(data, 2):
@@ -178,3 +180,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert set(got) == set(expected)
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in expected)
     assert expected
+
+
+@pytest.mark.parametrize("crowd", [similarity.CROWD, 2])
+def test_near_duplicates_with_very_few_grams(spark, crowd):
+    titles = ["aaa", "aaaa", "ab", "abc", "ababa", "bababa", ""]  # made up: some share all of their one or two grams
+    tracks = spark.createDataFrame(
+        [(i, [1], t, []) for i, t in enumerate(titles)], "track_id bigint, artist_ids array<bigint>, title string, remixer_ids array<bigint>"
+    )
+    got = {(r.track_a, r.track_b) for r in similarity.near_duplicate_pairs(tracks, crowd=crowd).collect()}
+    assert got == {(0, 1), (4, 5)}
+
+
+def test_near_duplicates_join_no_titles(spark):
+    """Only hashes, ids and numbers meet; titles are read for the pairs that remain."""
+    tracks = spark.createDataFrame([(1, [1], "abc", [])], "track_id bigint, artist_ids array<bigint>, title string, remixer_ids array<bigint>")
+    plan = similarity.near_duplicate_pairs(tracks)._jdf.queryExecution().optimizedPlan().toString()
+    (distinct,) = (line for line in plan.splitlines() if "Aggregate [track_a" in line)
+    assert "title" not in distinct and "grams" not in distinct

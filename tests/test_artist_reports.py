@@ -48,3 +48,8 @@ def test_lost_tracks_name_the_kept_edition(spark):
     releases = spark.createDataFrame([(21, 5), (22, 5)], "release_id bigint, master_id bigint")
     found = reports.with_kept_editions(tracks, releases, releases.where("release_id = 21"))
     assert rows(found) == [(1, "a", (22, 99), "edition", (21,)), (2, "b", (99,), "no_release", ())]
+
+
+def test_artist_works_parse_each_release_once(spark, small_root):
+    """Performers and remixers come from the stored records, so the final plan has no parser."""
+    assert "from_xml" not in reports.artist_works(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()

@@ -118,7 +118,7 @@ def genre_graph_slice(spark: SparkSession, root: str, genre: str = "Techno") ->
 
 def artist_works(spark: SparkSession, root: str) -> DataFrame:
     """Every artist's works in the current dump, with the artist's roles on them."""
-    dumps = ParsedDumps(spark, root, persist_releases=False)
+    dumps = ParsedDumps(spark, root)
     releases = materialize(dumps.latest_releases())
     return works_by_artist(releases, dumps.tracks().join(releases.select("pos"), "pos", "left_semi"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from sorted_rows import rows
 
 from vinylgraph.sources import xml_dump
@@ -107,3 +108,11 @@ def test_extra_markup_around_a_record(spark):
     dump = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(records)], "pos bigint, record string")
     found = {r.pos: r.ok for r in xml_dump.record_scan({"release": dump}).collect()}
     assert found == {n: ok for n, (_, ok) in enumerate(records)}
+
+
+def test_record_shape(spark):
+    # Made-up records for the test: each opens its tag once and closes it at most once, at the end, or fails.
+    good = ["<a>x</a>", " <a b='1'>\n<ab>x</ab></a >\n", "<a/>", "<a b='1'/> ", "<a><!-- <a> --></a>", "<a><![CDATA[</a>]]></a>"]
+    bad = ["", "<ab></ab>", "<a>", "x<a></a>", "<a></a>x", "<a></a></a>", "<a><a></a>", "<a/><a/>", "<a></a><!-- ", "<!-- <a></a> -->"]
+    rows = spark.createDataFrame([(r,) for r in good + bad], "record string")
+    assert {r.record for r in rows.where(xml_dump.record_shape_ok(F.col("record"), "a")).collect()} == set(good)

@@ -31,6 +31,7 @@ from vinylgraph.functions.credits import all_credits
 from vinylgraph.functions.ids import parse_int
 from vinylgraph.operators.dedup import oldest_release_per_master
 from vinylgraph.operators.snapshots import arrival_order, latest_release_versions
+from vinylgraph.runtime import materialize
 from vinylgraph.sources import xml_dump
 from vinylgraph.streaming.keyed_log import DELETED, KeyedLog
 
@@ -191,33 +192,23 @@ def merge_versions_and_masters(root: str, compact_every: int = DEFAULT_COMPACT_E
         if masters.is_committed(batch_id):
             return
         template = _version_template(spark)
-        incoming = _batch_versions(batch).persist()
+        incoming = materialize(_batch_versions(batch))
         before = versions.current(template, before=batch_id)
         old = before.join(incoming.select("release_id"), "release_id", "left_semi")
         versions.commit_batch(incoming, batch_id)
         after = versions.current(template, before=batch_id + 1)
         changed_ids = incoming.select("release_id")
         new_now = after.join(changed_ids, "release_id", "left_semi")
-        touched = (
+        # Kept, because it is read twice and found by going through the whole table.
+        touched = materialize(
             old.select("master_id")
             .unionByName(new_now.select("master_id"))
             .where(F.col("master_id").isNotNull())
             .distinct()
         )
-        members = after.join(touched, "master_id", "left_semi")
-        best = oldest_release_per_master(members).withColumn(DELETED, F.lit(False))
-        gone = (
-            touched.join(best.select("master_id"), "master_id", "left_anti")
-            .select(
-                "master_id",
-                F.lit(None).cast("bigint").alias("release_id"),
-                F.lit(None).cast("string").alias("title"),
-                F.lit(None).cast("array<bigint>").alias("artist_ids"),
-                F.lit(True).alias(DELETED),
-            )
-        )
-        masters.commit_batch(best.unionByName(gone), batch_id)
-        incoming.unpersist()
+        best = oldest_release_per_master(after.join(touched, "master_id", "left_semi"))
+        chosen = touched.join(best, "master_id", "left").withColumn(DELETED, F.col("release_id").isNull())
+        masters.commit_batch(chosen, batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             versions.compact(template, batch_id)
             masters.compact(_canonical_template(spark), batch_id)

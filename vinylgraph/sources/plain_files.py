@@ -50,7 +50,8 @@ def write_plain_files(spark: SparkSession, folder: str, files: dict[str, tuple[s
     folder = folder.rstrip("/")
     staging = f"{folder}/_staging-{uuid.uuid4().hex}"
     for number, (first, lines) in enumerate(files.values()):
-        ready = materialize(lines.select(F.col(lines.columns[0]).alias("value")))  # made by many tasks, joined by one
+        # Made by many tasks and joined by one, which reads least when they are packed well.
+        ready = materialize(lines.select(F.col(lines.columns[0]).alias("value")), compression="zstd")
         _with_first_line(ready, first).write.text(f"{staging}/{number}")
     path = spark._jvm.org.apache.hadoop.fs.Path(staging)
     store = path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,20 @@ def test_candidates_equal_brute_force(spark, small_root):
     assert got == want
 
 
+def test_similar_keys_do_not_depend_on_blocks(spark, monkeypatch):
+    """Typed keys and artists' keys are compared block by block; keys of one and two characters are their own gram."""
+    syllables = ["ka", "bo", "na", "vel", "x", " "]  # made-up names for the test
+    keys = sorted({"".join(p).strip() for n in (1, 2, 3) for p in product(syllables, repeat=n)} - {""})
+    grams = {k: {k[i : i + 3] for i in range(len(k) - 2)} or {k} for k in keys}
+    typed, known = keys[::3], keys[::2]
+    want = {(q, a) for q in typed for a in known if len(grams[q] & grams[a]) / len(grams[q] | grams[a]) >= 0.3}
+    monkeypatch.setattr(nm, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(nm, "ARTIST_BLOCK", 30)
+    tables = (spark.createDataFrame([(k,) for k in side], "key string") for side in (typed, known))
+    got = [(r.query_key, r.artist_key) for r in nm.key_pairs(*tables, 0.3).where("jaccard >= 0.3").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_held_out_accuracy_beats_exact_lookup(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     acc = {r["kind"]: r for r in dumps.learned_name_resolution_accuracy(spark, root).collect()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vinylgraph.sources import tsv, xml_dump, xml_files
 from vinylgraph.sources.text_files import read_numbered_lines
-from vinylgraph.sources.xml_files import STATES, effects, markup, read_xml_records
+from vinylgraph.sources.xml_files import STATES, effects, markup, markup_table, read_xml_records
 
 RECORDS = [
     '<artist><id>1</id><name>A &amp; B</name></artist>',
@@ -69,6 +69,15 @@ def test_effects_equal_reading_on_from_each_state():
             assert effect == (found[-1][4] if found else state, sum(f[3] for f in found)), (text, STATES[state])
 
 
+def test_tags_read_at_once_equal_those_read_one_by_one():
+    r = random.Random(4)
+    marks = ["<a>", "</a>", "<b/>", "<b x='1>2'>", '<b y="<">', "<b z=\"it's\">", "<!-- <a> -->", "<![CDATA[</a>]]>", "<?x?>", "'", '"', "<", ">", "x", "\n"]
+    for _ in range(2000):
+        text = "".join(r.choices(marks, [9, 9, 9, *[1] * 12], k=r.randint(0, 14))).encode()
+        for state in range(len(STATES)):
+            assert [tuple(row) for row in markup_table(text, state).tolist()] == list(markup(text, state)), (text, STATES[state])
+
+
 def test_records_feed_the_extractors(spark, tmp_path):
     release = '<release id="5"><title>T</title><artists><artist><id>1</id></artist></artists><tracklist><track><title>a</title></track></tracklist></release>'
     (tmp_path / "releases.xml").write_text(f"<releases>\n{release}\n{release.replace('5', '6')}\n</releases>")

@@ -17,9 +17,7 @@ Element depth is counted from 0 outside the root to 2 and more inside a record.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -49,23 +47,27 @@ _MARKUP = {
 STATES = list(_MARKUP)
 TEXT, END_TAG, START_TAG = (STATES.index(name) for name in ("text", "end tag", "start tag"))
 _RESTS = [re.compile(rest) for _, rest in _MARKUP.values()]
+#: What ends a comment, a CDATA section and an instruction. A search for it is faster than matching all before it.
+_CLOSINGS = {STATES.index(name): re.compile(sign) for name, sign in (("comment", rb"-->"), ("cdata", rb"\]\]>"), ("instruction", rb"\?>"))}
+_START_TAG = re.compile(b"<" + _IN_TAG)
+_NO_TAG = re.compile(rb"<[!?]")
 _ANY = re.compile(b"|".join(b"(" + re.escape(opening) + b"(?:" + rest + b")?+)" for opening, rest in _MARKUP.values() if opening))
 
 
 def _still_open(tag: bytes) -> int:
     """The state at the end of an unfinished start tag: between quotes or not."""
-    quote = re.sub(rb""""[^"]*"|'[^']*'|[^"']""", b"", tag)[:1]
+    quote = re.sub(rb""""[^"]*"|'[^']*'|[^"']+""", b"", tag)[:1]
     return START_TAG + (b"", b'"', b"'").index(quote)
 
 
-def markup(text: bytes, state: int) -> Iterator[tuple[int, int, int, int, int]]:
+def markup(text: bytes, state: int, at: int = 0) -> Iterator[tuple[int, int, int, int, int]]:
     """All tags, comments and the like: start, end, what it is, its effect on the depth, and the state after it.
 
-    ``state`` says what is open where the text begins. The state after something that the text's end cuts is not ``TEXT``.
+    ``state`` says what is open where the text begins; plain text can also be read from the place ``at`` on. The state
+    after something that the text's end cuts is not ``TEXT``.
     """
-    at = 0
     if state != TEXT:
-        rest = _RESTS[state].match(text)
+        rest = _CLOSINGS[state].search(text) if state in _CLOSINGS else _RESTS[state].match(text)
         kind = min(state, START_TAG)
         if not rest:
             opened = b'"' if STATES[state] == "double quotes" else b"'" if STATES[state] == "single quotes" else b""
@@ -85,23 +87,78 @@ def _depth(kind: int, whole: bytes) -> int:
     return -1 if kind == END_TAG else int(kind == START_TAG and not whole.endswith(b"/>"))
 
 
+def _tags(text: bytes, begin: int, end: int) -> tuple[np.ndarray, int] | None:
+    """The tags between two places as rows of ``markup``, and where the last one begins if it isn't closed, else -1.
+
+    There are only tags and text between these places. None if a tag holds "<" or ">", which takes a closer look.
+    """
+    part = np.frombuffer(text, np.uint8, end - begin, begin)
+    opens, closes, quotes = (np.flatnonzero(part == ord(sign)) for sign in '<>"')
+    after = np.searchsorted(closes, opens)
+    cut = int(opens[-1]) + begin if len(opens) and after[-1] == len(closes) else -1
+    if cut >= 0:
+        opens, after = opens[:-1], after[:-1]
+    if len(after) and after[-1] == len(closes):
+        return None
+    shut = closes[after]
+    if np.any(shut[:-1] > opens[1:]) or (cut >= 0 and len(shut) and shut[-1] + begin > cut):
+        return None
+    ending = part[opens + 1] == ord("/")
+    odd = (np.searchsorted(quotes, shut) - np.searchsorted(quotes, opens)) % 2 == 1
+    single = np.flatnonzero(part == ord("'"))
+    odd |= np.searchsorted(single, shut) > np.searchsorted(single, opens)
+    for i in np.flatnonzero(odd & ~ending):
+        whole = _START_TAG.match(text, begin + int(opens[i]))
+        if not whole or whole.end() != begin + shut[i] + 1:
+            return None
+    change = np.where(ending, -1, part[shut - 1] != ord("/"))
+    kind = np.where(ending, END_TAG, START_TAG)
+    return np.stack([opens + begin, shut + begin + 1, kind, change, np.full(len(opens), TEXT)], axis=1), cut
+
+
+def markup_table(text: bytes, state: int) -> np.ndarray:
+    """The rows of ``markup`` as a table. Stretches that hold only tags and text, nearly all of a dump, are read at once."""
+    found, at = [np.empty((0, 5), np.int64)], 0
+    if state != TEXT:
+        first = next(markup(text, state))
+        found.append(np.array([first]))
+        if first[4] != TEXT:
+            return found[-1]
+        at = first[1]
+    while True:
+        other = _NO_TAG.search(text, at)
+        end = other.start() if other else len(text)
+        tags = _tags(text, at, end)
+        if tags is None or (other and tags[1] >= 0):
+            return np.concatenate([*found, np.array(list(markup(text, TEXT, at)))])
+        found.append(tags[0])
+        begin = end if other else tags[1]
+        if begin < 0:
+            return np.concatenate(found)
+        one = next(markup(text, TEXT, begin))
+        found.append(np.array([one]))
+        if one[4] != TEXT or not other:
+            return np.concatenate(found)
+        at = one[1]
+
+
 def effects(text: bytes) -> list[tuple[int, int]]:
     """For each state before the text, the state after it and the change of depth.
 
     Whatever was open before, a reader soon finds itself between two tags where one that began in plain text is as well.
     From there on both read the same, so the text is read once and only its beginning several times.
     """
-    plain = list(markup(text, TEXT))
-    ends, depths = [found[1] for found in plain], [0, *accumulate(found[3] for found in plain)]
-    last = plain[-1][4] if plain else TEXT
-    out = [(last, depths[-1])]
+    plain = markup_table(text, TEXT)
+    begins, ends, depths = plain[:, 0], plain[:, 1], np.append(0, np.cumsum(plain[:, 3]))
+    last = int(plain[-1, 4]) if len(plain) else TEXT
+    out = [(last, int(depths[-1]))]
     for state in range(1, len(STATES)):
         depth = 0
         for _, end, _, change, after in markup(text, state):
             depth += change
-            met = bisect_right(ends, end)
-            if after == TEXT and (met == len(plain) or plain[met][0] >= end):
-                after, depth = last if met < len(plain) else TEXT, depth + depths[-1] - depths[met]
+            met = np.searchsorted(ends, end, "right")
+            if after == TEXT and (met == len(plain) or begins[met] >= end):
+                after, depth = last if met < len(plain) else TEXT, depth + int(depths[-1] - depths[met])
                 break
         out.append((after, depth))
     return out
@@ -109,17 +166,16 @@ def effects(text: bytes) -> list[tuple[int, int]]:
 
 def cut_records(text: bytes, state: int, depth: int) -> Iterator[tuple[int, int, bool, bool]]:
     """Start and end of each record, whether it began before this text, and whether it goes on after it."""
-    begin = 0 if depth > 1 or (depth == 1 and state >= START_TAG) else None
-    before = begin is not None
-    for start, end, kind, change, after in markup(text, state):
-        if kind == START_TAG and depth == 1 and begin is None:
-            begin = start
-        depth += change
-        if begin is not None and depth == 1 and after == TEXT and kind >= END_TAG:
-            yield begin, end, before, False
-            begin, before = None, False
-    if begin is not None:
-        yield begin, len(text), before, True
+    begun_before = depth > 1 or (depth == 1 and state >= START_TAG)
+    begins, ends, kinds, changes, after = markup_table(text, state).T
+    depths = depth + np.cumsum(changes)
+    child = depths - changes == 1
+    starts = begins[(kinds == START_TAG) & child].tolist()
+    if depth > 1:
+        starts.insert(0, 0)
+    done = ends[(kinds >= END_TAG) & (after == TEXT) & (depths == 1) & (child | (changes < 0))].tolist()
+    for i, start in enumerate(starts):
+        yield start, done[i] if i < len(done) else len(text), begun_before and i == 0, i >= len(done)
 
 
 _EFFECTS = pa.list_(pa.struct([("state", pa.int64()), ("depth", pa.int64())]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from sorted_rows import rows, sort_key
 
 from vinylgraph.sources import tsv
@@ -59,6 +60,24 @@ def test_track_numbering_is_dense_in_file_order_across_splits(spark):
     assert [r.title for r in got] == [t.split("\t")[2] for t in titles]
 
 
+def test_many_tasks_number_the_rows(spark):
+    """100,000 records with two rows each are numbered without gaps, and not by one task."""
+    from vinylgraph.operators.numbering import number_rows
+
+    rows = spark.range(200_000).select(F.shiftright("id", 1).alias("pos"), (F.col("id") % 2).alias("place"))
+    got = number_rows(rows, "pos", "n", then_by=("place",)).withColumn("task", F.spark_partition_id())
+    wrong = F.count_if(F.col("n") != 2 * F.col("pos") + F.col("place"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # Spark would merge the tasks of so few rows
+    try:
+        tasks = got.groupBy("task").agg(F.count("*").alias("rows"), wrong.alias("wrong")).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sum(t.rows for t in tasks) == 200_000 and not any(t.wrong for t in tasks)
+    assert len(tasks) > 1
+
+
 def test_numbering_with_small_ranges_matches(spark):
     from vinylgraph.operators.numbering import number_rows
 
